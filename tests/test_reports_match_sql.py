@@ -1,0 +1,29 @@
+"""Each report equals its reference SQL on the sample feeds, including the odd copy."""
+
+from __future__ import annotations
+
+import pytest
+
+from starmart import jobs
+from starmart.plans.sql import reference_sql
+
+from .compare import assert_same_rows
+from .conftest import data_dir
+
+REPORTS = [
+    "category_performance",
+    "monthly_revenue",
+    "product_revenue_rank",
+    "cumulative_revenue",
+    "region_tier_revenue",
+    "product_return_rate",
+    "monthly_revenue_change",
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_sql(spark, name, dataset):
+    source = data_dir(dataset)
+    df = getattr(jobs, name)(spark, source)
+    assert_same_rows(df, source, reference_sql(name))
