@@ -2,15 +2,30 @@
 
 ``source_dir`` is the folder holding the raw feeds (``order_lines``,
 ``order_lines_legacy``, ``customer_feed``, ``product_feed`` and
-``ship_locations`` as Parquet). Jobs that store tables take the target folder
-as a further argument. Every job returns a lazy DataFrame unless noted.
+``ship_locations`` as Parquet). Jobs over the star derive it from the feeds
+with the dimension and fact load rules (calendar 2021-01-01 to 2024-12-31)
+and return a lazy DataFrame; jobs that number rows globally materialise the
+sorted rows in the session's checkpoint folder first.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import reports
+from starmart.operators import facts
+from starmart.operators.numbering import number_globally
+from starmart.plans import approx, baskets, customers, products, quality, reports, timeline
+from starmart.sources.feeds import (
+    FEED_SCHEMAS,
+    LEGACY,
+    ORDER_LINES_SCHEMA,
+    read_feed,
+    read_order_lines,
+    with_fact_defaults,
+)
 from starmart.star import Star
 
 
@@ -18,6 +33,11 @@ def star(spark: SparkSession, source_dir: str) -> Star:
     return Star.from_feeds(spark, source_dir)
 
 
+def feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: read_feed(spark, source_dir, name) for name in FEED_SCHEMAS}
+
+
+# The seven business reports.
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.category_performance(star(spark, source_dir))
 
@@ -44,3 +64,315 @@ def product_return_rate(spark: SparkSession, source_dir: str, k: int = 8) -> Dat
 
 def monthly_revenue_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_revenue_change(star(spark, source_dir))
+
+
+# Loads, as DataFrames of what a load stores.
+def customer_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star(spark, source_dir).dim_customer
+
+
+def product_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star(spark, source_dir).dim_product
+
+
+def location_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star(spark, source_dir).dim_location
+
+
+def fact_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star(spark, source_dir).fact_orders()
+
+
+def order_lines_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dedup_order_lines(read_order_lines(spark, source_dir, defaults=False))
+
+
+def order_lines_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star(spark, source_dir).quarantine.select(*facts.QUARANTINE_COLUMNS)
+
+
+def legacy_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    return with_fact_defaults(read_feed(spark, source_dir, LEGACY))
+
+
+def line_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amounts of each distinct priced line of the current feed with a known product."""
+    from starmart.functions.money import line_amounts
+
+    s = star(spark, source_dir)
+    lines = facts.distinct_lines(read_feed(spark, source_dir, "order_lines"))
+    priced = lines.filter(
+        F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
+        & F.col("discount_pct").isNotNull()
+    ).join(s._dim("product", s.dim_product.select("product_id", "unit_cost")), "product_id")
+    return priced.withColumns(line_amounts()).select(
+        "order_id", "line_no", "quantity", "unit_price", "discount_pct", "unit_cost",
+        "gross_revenue", "net_revenue", "profit",
+    )
+
+
+def fact_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys of every raw order line, repeats included, and whether it resolves."""
+    s = star(spark, source_dir)
+    raw = read_order_lines(spark, source_dir)
+    resolved = facts.resolve_keys(
+        raw, s.dim_customer, s.dim_product, s.dim_location,
+        broadcast_customers=s.small.get("customer", False),
+        broadcast_products=s.small.get("product", False),
+        broadcast_locations=s.small.get("location", False),
+    )
+    return resolved.select(
+        "order_id", "line_no", "ingested_at", "customer_id", "product_id", "ship_city",
+        "customer_key", "product_key", "location_key", "unit_cost",
+        (F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()).alias("resolved"),
+    )
+
+
+def surrogate_keys(spark: SparkSession, source_dir: str, current_max: int = 1_000_000) -> DataFrame:
+    """Number every order line above ``current_max`` by ingestion order, repeats included."""
+    lines = read_feed(spark, source_dir, "order_lines")
+    rest = [c for c in ORDER_LINES_SCHEMA.fieldNames() if c not in facts.LINE_ORDER]
+    numbered = number_globally(lines, facts.LINE_ORDER + rest, "line_key", current_max)
+    return numbered.select("order_id", "line_no", "ingested_at", "line_key")
+
+
+# Data quality.
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_counts(feeds(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.unique_check(quality.star_tables(s, s.fact_orders()))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.foreign_key_check(s.lines, quality.star_tables(s, s.lines))
+
+
+def star_integrity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    tables = quality.star_tables(s, s.fact_orders())
+    return quality.star_integrity_summary(
+        quality.null_counts(feeds(spark, source_dir)),
+        quality.unique_check(tables),
+        quality.foreign_key_check(s.lines, tables),
+        s.quarantine,
+        read_order_lines(spark, source_dir),
+    )
+
+
+def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.feed_reconciliation(read_order_lines(spark, source_dir), star(spark, source_dir))
+
+
+def id_format_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.id_format_violations(feeds(spark, source_dir))
+
+
+def order_header_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_header_conflicts(order_lines_dedup(spark, source_dir))
+
+
+def late_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_lines_report(order_lines_dedup(spark, source_dir))
+
+
+def customer_dropped_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.customer_dropped_changes(read_feed(spark, source_dir, "customer_feed"),
+                                            s.dim_customer)
+
+
+def product_cost_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return quality.product_cost_drift(read_feed(spark, source_dir, "product_feed"), s.dim_product)
+
+
+def location_reload_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.location_reload_effect(read_feed(spark, source_dir, "ship_locations"))
+
+
+def customer_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.customer_tier_history(read_feed(spark, source_dir, "customer_feed"))
+
+
+# Revenue over time.
+def monthly_revenue_by_year(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    return timeline.monthly_revenue_by_year(star(spark, source_dir), year)
+
+
+def cumulative_revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.cumulative_revenue_by_year(star(spark, source_dir))
+
+
+def monthly_revenue_change_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.monthly_revenue_change_by_year(star(spark, source_dir))
+
+
+def quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.quarterly_revenue(star(spark, source_dir))
+
+
+def weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.weekly_revenue(star(spark, source_dir))
+
+
+def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.daily_revenue(star(spark, source_dir))
+
+
+def day_of_week_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.day_of_week_revenue(star(spark, source_dir))
+
+
+def weekend_revenue_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.weekend_revenue_split(star(spark, source_dir))
+
+
+def category_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.category_month_revenue(star(spark, source_dir))
+
+
+def moving_average_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.moving_average_daily_revenue(star(spark, source_dir))
+
+
+def average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timeline.average_order_value(star(spark, source_dir))
+
+
+# Customers.
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_lifetime_value(star(spark, source_dir))
+
+
+def top_customers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    return customers.top_customers(star(spark, source_dir), k)
+
+
+def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_order_gaps(star(spark, source_dir))
+
+
+def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_running_spend(star(spark, source_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.new_vs_returning_customers(star(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.cohort_retention(star(spark, source_dir))
+
+
+def loyalty_tier_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.loyalty_tier_revenue(star(spark, source_dir))
+
+
+def dormant_customers(spark: SparkSession, source_dir: str,
+                      as_of: dt.date = dt.date(2024, 12, 31), days: int = 180) -> DataFrame:
+    return customers.dormant_customers(star(spark, source_dir), as_of, days)
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.rfm_scores(star(spark, source_dir))
+
+
+def customer_revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_revenue_concentration(star(spark, source_dir))
+
+
+# Products, places and discounts.
+def product_rank_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.product_rank_all(star(spark, source_dir))
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    return products.top_products_per_category(star(spark, source_dir), k)
+
+
+def pareto_products(spark: SparkSession, source_dir: str, threshold: float = 80.0) -> DataFrame:
+    return products.pareto_products(star(spark, source_dir), threshold)
+
+
+def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.return_rate_by_category(star(spark, source_dir))
+
+
+def return_rate_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.return_rate_by_region(star(spark, source_dir))
+
+
+def discount_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.discount_band_summary(star(spark, source_dir))
+
+
+def loss_making_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.loss_making_products(star(spark, source_dir))
+
+
+def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.unsold_products(star(spark, source_dir))
+
+
+def price_markup_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star(spark, source_dir)
+    return products.price_markup_outliers(s.fact_orders(), s.dim_product)
+
+
+def revenue_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.revenue_share_by_category(star(spark, source_dir))
+
+
+def region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.region_revenue(star(spark, source_dir))
+
+
+def city_rank_in_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.city_rank_in_region(star(spark, source_dir))
+
+
+def region_category_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.region_category_subtotals(star(spark, source_dir))
+
+
+# Baskets.
+def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.order_summary(star(spark, source_dir))
+
+
+def order_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.order_size_distribution(star(spark, source_dir))
+
+
+def category_pair_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.category_pair_baskets(star(spark, source_dir))
+
+
+def product_pair_counts(spark: SparkSession, source_dir: str, min_orders: int = 20) -> DataFrame:
+    return baskets.product_pair_counts(star(spark, source_dir), min_orders)
+
+
+def product_cobuy_components(spark: SparkSession, source_dir: str, min_orders: int = 20) -> DataFrame:
+    return baskets.product_cobuy_components(star(spark, source_dir), min_orders)
+
+
+# Approximate and sampled answers.
+def approx_distinct_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_orders_by_month(star(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(star(spark, source_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str, threshold: float = 0.005) -> DataFrame:
+    return approx.heavy_hitter_products(star(spark, source_dir), threshold)
+
+
+def sampled_revenue_estimate(spark: SparkSession, source_dir: str, fraction: float = 0.01,
+                             seed: int = 42) -> DataFrame:
+    return approx.sampled_revenue_estimate(star(spark, source_dir), fraction, seed)

@@ -105,23 +105,65 @@ def number_globally(
     cols = _columns(order)
     ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
-    tagged = ordered.withColumn("_mid", mid).withColumns(
+    tagged = ordered.withColumn("_nb_mid", mid).withColumns(
         {
-            "_part": F.shiftrightunsigned(F.col("_mid"), _POSITION_BITS),
-            "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
+            "_nb_part": F.shiftrightunsigned(F.col("_nb_mid"), _POSITION_BITS),
+            "_nb_pos": F.col("_nb_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
         }
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy("_nb_part").agg(F.count(F.lit(1)).alias("_nb_rows"))
+    before = Window.orderBy("_nb_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the checkpoint.
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        key, (F.lit(start) + F.col("_offset") + F.col("_pos") + 1).cast(T.LongType())
+    offsets = counts.select("_nb_part", F.coalesce(F.sum("_nb_rows").over(before), F.lit(0)).alias("_nb_offset"))
+    numbered = tagged.join(F.broadcast(offsets), "_nb_part").withColumn(
+        key, (F.lit(start) + F.col("_nb_offset") + F.col("_nb_pos") + 1).cast(T.LongType())
     )
-    return numbered.drop("_mid", "_part", "_pos", "_offset")
+    return numbered.drop("_nb_mid", "_nb_part", "_nb_pos", "_nb_offset")
 
 
 def max_key(df: DataFrame, key: str) -> int:
     """Largest value of ``key`` in ``df``, or 0 for an empty table."""
     value = df.agg(F.max(key)).first()[0]
     return int(value) if value is not None else 0
+
+
+def running_totals_globally(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    amounts: dict[str, Column | str],
+    position: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add inclusive running sums of ``amounts`` (and a 1-based ``position``) in ``order``.
+
+    ``order`` must be a total order (end it with a unique column). Rows are
+    range-partitioned, sorted and checkpointed; each partition sums its own
+    rows with a window over that one partition, and the totals of all earlier
+    partitions are added from a table with one row per partition.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or shuffle_partitions(spark)
+    cols = _columns(order)
+    amounts = {k: (F.col(v) if isinstance(v, str) else v) for k, v in amounts.items()}
+    if position:
+        amounts[position] = F.lit(1).cast(T.LongType())
+    staged = df.withColumns({f"_amt_{k}": v for k, v in amounts.items()})
+    ordered = staged.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint(eager=True)
+    tagged = ordered.withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part").orderBy(*cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    tagged = tagged.withColumns({f"_run_{k}": F.sum(f"_amt_{k}").over(within) for k in amounts})
+    totals = tagged.groupBy("_part").agg(*[F.sum(f"_amt_{k}").alias(f"_tot_{k}") for k in amounts])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the checkpoint.
+    offsets = totals.select(
+        "_part",
+        *[F.coalesce(F.sum(f"_tot_{k}").over(before), F.lit(0)).alias(f"_off_{k}") for k in amounts],
+    )
+    out = tagged.join(F.broadcast(offsets), "_part").withColumns(
+        {k: F.col(f"_off_{k}") + F.col(f"_run_{k}") for k in amounts}
+    )
+    helpers = ["_part"] + [f"_{p}_{k}" for k in amounts for p in ("amt", "run", "off")]
+    return out.drop(*helpers)
