@@ -376,3 +376,101 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str, threshold: float
 def sampled_revenue_estimate(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
     return approx.sampled_revenue_estimate(star(spark, source_dir), fraction, seed)
+
+
+# Stored warehouse: loads, restarts, outputs and incremental runs. Each job
+# writes into a new folder inside the session's shared checkpoint folder.
+def _fresh_warehouse(spark: SparkSession, label: str):
+    from starmart.warehouse import Warehouse, scratch_root
+
+    return Warehouse(spark, scratch_root(spark, label))
+
+
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the tables, load the four dimensions and then the facts; report per table."""
+    return _fresh_warehouse(spark, "warehouse").load(source_dir)
+
+
+def warehouse_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop a load after the dimensions, again inside the fact write, resume, and repeat.
+
+    Returns the stored row count of each table after the final run, which
+    equals that of one uninterrupted load.
+    """
+    from starmart.warehouse import LoadStopped
+
+    wh = _fresh_warehouse(spark, "warehouse-restart")
+    for stop in ({"stop_after": "dim_location"}, {"stop_inside_facts": True}):
+        try:
+            wh.load(source_dir, **stop)
+        except LoadStopped:
+            pass
+    wh.load(source_dir)
+    wh.load(source_dir)
+    return wh.row_counts()
+
+
+def load_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored rows of the five star tables after a load (creating the schema again changes nothing)."""
+    wh = _fresh_warehouse(spark, "warehouse-counts")
+    wh.load(source_dir)
+    wh.create()
+    return wh.row_counts()
+
+
+def reports_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse, then write each of the seven reports to its own output."""
+    wh = _fresh_warehouse(spark, "warehouse-reports")
+    wh.load(source_dir)
+    return wh.run_reports(reports.REPORTS)
+
+
+def fact_monthly_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write fact_orders partitioned by order year and month; report the written partitions."""
+    wh = _fresh_warehouse(spark, "export")
+    return wh.export_monthly(star(spark, source_dir).fact_orders())
+
+
+def customer_dim_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load customer batches in increments, one stopped and repeated; return dim_customer."""
+    from starmart.warehouse import LoadStopped
+
+    feed = read_feed(spark, source_dir, "customer_feed")
+    wh = _fresh_warehouse(spark, "customer-incremental")
+    batches = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
+    middle = batches[len(batches) // 2] if batches else None
+    wh.load_customers_incremental(feed, up_to_batch=batches[0] if batches else None)
+    try:
+        wh.load_customers_incremental(feed, up_to_batch=middle, stop_before_commit=True)
+    except LoadStopped:
+        pass
+    wh.load_customers_incremental(feed, up_to_batch=middle)
+    wh.load_customers_incremental(feed)
+    wh.load_customers_incremental(feed)
+    return wh.table("dim_customer")
+
+
+def fact_append_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append order lines in ingestion windows, one stopped and repeated; return fact_orders."""
+    from starmart.warehouse import LoadStopped
+
+    wh = _fresh_warehouse(spark, "fact-incremental")
+    try:
+        wh.load(source_dir, stop_after="dim_date")
+    except LoadStopped:
+        pass
+    lines = read_order_lines(spark, source_dir)
+    bounds = lines.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    if bounds[0] is not None:
+        span = bounds[1] - bounds[0]
+        first_cut = bounds[0] + span / 3
+        second_cut = bounds[0] + 2 * span / 3
+        wh.append_facts_incremental(lines, first_cut)
+        try:
+            wh.append_facts_incremental(lines, second_cut, stop_before_commit=True)
+        except LoadStopped:
+            pass
+        wh.append_facts_incremental(lines, second_cut)
+        wh.append_facts_incremental(lines, second_cut)
+    wh.append_facts_incremental(lines)
+    return wh.table("fact_orders")
