@@ -474,3 +474,26 @@ def fact_append_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.append_facts_incremental(lines, second_cut)
     wh.append_facts_incremental(lines)
     return wh.table("fact_orders")
+
+
+# Synthetic stand-in orders.
+def synthetic_orders(spark: SparkSession, source_dir: str, n_orders: int = 20_000,
+                     first_order_no: int = 1, seed: int = 42,
+                     date_range: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Seeded order lines sampled from the dimensions loaded from the feeds."""
+    from starmart.operators import synthetic
+
+    s = star(spark, source_dir)
+    lines = synthetic.synthetic_orders(
+        spark, s.dim_customer, s.dim_product, s.dim_location, n_orders, first_order_no, seed,
+        date_range or synthetic.DEFAULT_RANGE, s.small,
+    )
+    return lines.select(*synthetic.SYNTHETIC_COLUMNS)
+
+
+def synthetic_star_load(spark: SparkSession, source_dir: str, n_orders: int = 20_000,
+                        first_order_no: int = 1, seed: int = 42) -> DataFrame:
+    """Load dimensions, append seeded synthetic orders as facts; stored row counts."""
+    return _fresh_warehouse(spark, "synthetic").load_synthetic(
+        source_dir, n_orders, first_order_no, seed
+    )

@@ -435,3 +435,47 @@ class Warehouse:
         last = log.agg(F.max("high_ingested_at"), F.max("load_id")).first()
         high, last_id = last[0], last[1] or 0
         self.load_facts(order_lines, last_id + 1, (high, cutoff), stop_before_commit)
+
+    # Synthetic stand-in data ---------------------------------------------
+    def load_synthetic(self, source_dir: str, n_orders: int = 20_000, first_order_no: int = 1,
+                       seed: int = 42, date_range=None) -> DataFrame:
+        """Load the dimensions from the feeds, generate seeded orders and append them as facts.
+
+        Returns (table_name, row_count) of the stored tables. A later run with
+        a new ``first_order_no`` appends lines whose order IDs do not collide.
+        """
+        from starmart.operators import synthetic
+
+        date_range = date_range or synthetic.DEFAULT_RANGE
+        self.create()
+        load_id = self._next_load_id(STEPS)
+        feeds = {
+            "dim_customer": read_feed(self.spark, source_dir, "customer_feed"),
+            "dim_product": read_feed(self.spark, source_dir, "product_feed"),
+            "dim_location": read_feed(self.spark, source_dir, "ship_locations"),
+        }
+        for step, feed in feeds.items():
+            if not self._done(load_id, step):
+                self.load_dimension(step, feed, load_id)
+        if not self._done(load_id, "dim_date"):
+            self.load_dates(load_id, date_range)
+        if not self._done(load_id, "fact_orders"):
+            sizes = {n: self.stored(n).count() for n in ("dim_customer", "dim_product", "dim_location")}
+            small = {
+                "customer": sizes["dim_customer"] <= BROADCAST_ROW_LIMIT,
+                "product": sizes["dim_product"] <= BROADCAST_ROW_LIMIT,
+                "location": sizes["dim_location"] <= BROADCAST_ROW_LIMIT,
+            }
+            lines = synthetic.synthetic_orders(
+                self.spark, self.stored("dim_customer"), self.stored("dim_product"),
+                self.stored("dim_location"), n_orders, first_order_no, seed, date_range, small,
+            )
+            start = max_key(self.stored("fact_orders", before=load_id), "order_line_id")
+            numbered = synthetic.number_synthetic_lines(lines, start).withColumns({
+                "ingested_at": F.lit(None).cast(T.TimestampNTZType()),
+                "source": F.lit("synthetic"),
+            })
+            added = numbered.count()
+            self._write_partition("fact_orders", numbered, load_id)
+            self._commit(load_id, "fact_orders", added, added, 0)
+        return self.row_counts()
