@@ -20,6 +20,7 @@ from starmart.operators.numbering import number_globally
 from starmart.plans import approx, baskets, customers, products, quality, reports, timeline
 from starmart.sources.feeds import (
     FEED_SCHEMAS,
+    feed_path,
     LEGACY,
     ORDER_LINES_SCHEMA,
     read_feed,
@@ -497,3 +498,61 @@ def synthetic_star_load(spark: SparkSession, source_dir: str, n_orders: int = 20
     return _fresh_warehouse(spark, "synthetic").load_synthetic(
         source_dir, n_orders, first_order_no, seed
     )
+
+
+# Streaming over the order line feed: each job processes everything available
+# with a checkpointed query into a new folder and returns the current result.
+def _fact_stream(spark: SparkSession, source_dir: str, label: str):
+    from starmart.streaming.order_stream import (
+        FactStreamWriter, StreamTables, order_line_stream, run_stream, stream_root,
+    )
+
+    tables = StreamTables(spark, stream_root(spark, label))
+    writer = FactStreamWriter(tables, fixed_dimensions(star(spark, source_dir)))
+    run_stream(order_line_stream(spark, feed_path(source_dir, "order_lines")), writer, tables)
+    return writer
+
+
+def fixed_dimensions(s: Star) -> Star:
+    """The star with its dimensions materialised once, so every micro-batch sees the same keys."""
+    from starmart.session import checkpoint_dir
+
+    checkpoint_dir(s.dim_customer.sparkSession)
+    return Star(
+        s.dim_customer.checkpoint(eager=True), s.dim_product.checkpoint(eager=True),
+        s.dim_location.checkpoint(eager=True), s.dim_date, s.lines, s.classified, s.calendar,
+        s.small,
+    )
+
+
+def _dedup_stream(spark: SparkSession, source_dir: str, label: str):
+    from starmart.streaming.order_stream import (
+        DedupStreamWriter, StreamTables, order_line_stream, run_stream, stream_root,
+    )
+
+    tables = StreamTables(spark, stream_root(spark, label))
+    writer = DedupStreamWriter(tables)
+    run_stream(order_line_stream(spark, feed_path(source_dir, "order_lines")), writer, tables)
+    return writer
+
+
+def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _fact_stream(spark, source_dir, "stream-fact").fact_orders()
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _fact_stream(spark, source_dir, "stream-daily").daily_revenue()
+
+
+def stream_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _fact_stream(spark, source_dir, "stream-customer").customer_spend()
+
+
+def stream_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    cols = ["order_id", "line_no", "customer_id", "product_id", "order_date", "quantity",
+            "unit_price", "discount_pct", "is_returned", "ingested_at"]
+    return _dedup_stream(spark, source_dir, "stream-dedup").lines().select(*cols)
+
+
+def stream_ingest_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _dedup_stream(spark, source_dir, "stream-hourly").hourly_counts()
