@@ -556,3 +556,28 @@ def stream_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_ingest_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dedup_stream(spark, source_dir, "stream-hourly").hourly_counts()
+
+
+# Learned analyses.
+def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.plans import models
+
+    return models.return_propensity_model(star(spark, source_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
+    from starmart.plans import models
+
+    return models.monthly_revenue_forecast(star(spark, source_dir), horizon)
+
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    from starmart.plans import models
+
+    return models.customer_segments(star(spark, source_dir), k)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    from starmart.plans import models
+
+    return models.product_recommendations(star(spark, source_dir), n)
