@@ -1,40 +1,34 @@
 """First-wins selection: keep one row per key, the first in a given order.
 
-Implemented as a grouped minimum over a struct that leads with the ordering
-columns. The aggregation combines partially before the shuffle, so a key with
-many repeats sends one row per map task instead of all its copies, and nothing
-about a key's rows has to fit in one task.
+Implemented as ``row_number() = 1`` over a window partitioned by the key,
+after hash-partitioning the rows on that key. Spark plans the filter as a
+group limit, so each task keeps only the first row per key while it sorts,
+and columns a later step does not use are pruned before the scan. The keys
+here (a line, a customer, a product, a place) hold a handful of repeats
+each, so the rows are shuffled once without a map-side sort.
+
+The ordering columns must determine a row up to exact repeats (the feeds
+promise this for ``(batch_id, row_in_batch)`` and for
+``(ingested_at, order_id, line_no)``), so the choice is deterministic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_rows(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per distinct ``key`` (NULLs group together): the smallest by ``order``.
-
-    Rows tied on ``order`` are compared on the remaining columns, so the
-    result is deterministic; exact repeats collapse to one row.
-    """
-    key, order = list(key), list(order)
-    rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    best = df.groupBy(*key).agg(F.min(packed).alias("_first"))
-    return best.select(*key, *[F.col(f"_first.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    """One row per distinct ``key`` (NULLs group together): the smallest by ``order``."""
+    window = Window.partitionBy(*key).orderBy(*[F.col(c).asc() for c in order])
+    spread = df.repartition(*key)
+    return spread.withColumn("_first", F.row_number().over(window)).filter("_first = 1").drop("_first")
 
 
 def last_rows(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct ``key``: the largest by ``order``."""
-    key, order = list(key), list(order)
-    rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    best = df.groupBy(*key).agg(F.max(packed).alias("_last"))
-    return best.select(*key, *[F.col(f"_last.{c}").alias(c) for c in order + rest]).select(
-        *df.columns
-    )
+    window = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    spread = df.repartition(*key)
+    return spread.withColumn("_last", F.row_number().over(window)).filter("_last = 1").drop("_last")

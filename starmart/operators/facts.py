@@ -54,17 +54,21 @@ def resolve_keys(
     broadcast_customers: bool = False,
     broadcast_products: bool = False,
     broadcast_locations: bool = False,
+    carry: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Attach customer, product (with unit cost) and place keys; unmatched keys are NULL.
 
     NULL IDs never match. Each ``broadcast_*`` flag may only be set by a
-    caller that has bounded the size of that dimension.
+    caller that has bounded the size of that dimension. ``carry`` names
+    further dimension columns to bring along (keys ``customer``, ``product``,
+    ``location``), so reports need not join the dimension again.
     """
-    cust = customers.select("customer_id", "customer_key")
-    prod = products.select("product_id", "product_key", "unit_cost")
+    carry = carry or {}
+    cust = customers.select("customer_id", "customer_key", *carry.get("customer", []))
+    prod = products.select("product_id", "product_key", "unit_cost", *carry.get("product", []))
     loc = locations.select(
         F.col("city").alias("_city"), F.col("state").alias("_state"),
-        F.col("pincode").alias("_pincode"), "location_key",
+        F.col("pincode").alias("_pincode"), "location_key", *carry.get("location", []),
     )
     if broadcast_customers:
         cust = F.broadcast(cust)
@@ -105,20 +109,20 @@ def classify(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("reason", rejection_reason(source))
 
 
-def accepted_lines(classified: DataFrame) -> DataFrame:
+def accepted_lines(classified: DataFrame, carried: list[str] | None = None) -> DataFrame:
     """Accepted lines with their amounts; keeps the line identity columns.
 
     Columns: order_id, line_no, ingested_at, source, customer_id,
     customer_key, product_key, date_key, location_key, quantity, unit_price,
     discount_pct, unit_cost, gross_revenue, net_revenue, profit, is_returned,
-    order_date.
+    order_date, plus any ``carried`` dimension columns.
     """
     ok = classified.filter(F.col("reason").isNull())
     return ok.withColumns(line_amounts()).select(
         "order_id", "line_no", "ingested_at", "source", "customer_id",
         "customer_key", "product_key", F.col("order_date").alias("date_key"), "location_key",
         "quantity", "unit_price", "discount_pct", "unit_cost", "gross_revenue", "net_revenue",
-        "profit", "is_returned", "order_date",
+        "profit", "is_returned", "order_date", *(carried or []),
     )
 
 

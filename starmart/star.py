@@ -15,11 +15,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.calendar import calendar_columns
 from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators.numbering import SINGLE_TASK_ROWS
 from starmart.sources.feeds import read_feed, read_order_lines
 
+# Dimension attributes carried onto the fact lines of a star derived from feeds.
+CARRIED = {
+    "customer": ["loyalty_tier"],
+    "product": ["product_name", "category"],
+    "location": ["city", "state", "region"],
+}
+
 # Dimensions whose feed has at most this many rows are broadcast to the fact
 # join. A dimension never has more rows than its feed, so the row count of the
 # feed (read from Parquet footers) bounds what is shipped to every executor.
@@ -48,6 +56,9 @@ class Star:
     classified: DataFrame | None = None
     calendar: tuple[dt.date, dt.date] = dims.DEFAULT_CALENDAR
     small: dict[str, bool] = field(default_factory=dict)
+    # True when every line's keys were resolved against these dimensions and
+    # the lines carry the CARRIED attributes; joins to them can then be skipped.
+    resolved: bool = False
 
     @classmethod
     def from_tables(
@@ -91,10 +102,13 @@ class Star:
             broadcast_customers=small["customer"],
             broadcast_products=small["product"],
             broadcast_locations=small["location"],
+            carry=CARRIED,
         )
         classified = facts.classify(resolved)
-        return cls(customers, products, locations, dates, facts.accepted_lines(classified),
-                   classified, calendar, small)
+        carried = [c for cols in CARRIED.values() for c in cols]
+        return cls(customers, products, locations, dates,
+                   facts.accepted_lines(classified, carried), classified, calendar, small,
+                   resolved=True)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -111,26 +125,46 @@ class Star:
     def _dim(self, name: str, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small.get(name) else df
 
+    def _carried(self, base: DataFrame, cols: list[str]) -> bool:
+        return self.resolved and all(c in base.columns for c in cols)
+
     def with_product(self, lines: DataFrame | None = None, cols=None) -> DataFrame:
         cols = cols or ["product_key", "product_id", "product_name", "category"]
+        base = lines if lines is not None else self.lines
+        if self._carried(base, cols):
+            return base
         dim = self._dim("product", self.dim_product.select(*cols))
-        return (lines if lines is not None else self.lines).drop("product_id").join(
-            dim, "product_key"
-        )
+        base = base.drop(*[c for c in cols if c != "product_key" and c in base.columns])
+        return base.join(dim, "product_key")
 
     def with_date(self, lines: DataFrame | None = None, cols=None) -> DataFrame:
+        """Lines inside the calendar with the requested calendar columns."""
         cols = cols or dims.DATE_COLUMNS
+        base = lines if lines is not None else self.lines
+        if self.resolved:
+            # The derived calendar holds every day of its range, so the inner
+            # join is a range filter plus calendar parts of the date key.
+            inside = base.filter(F.col("date_key").between(F.lit(self.calendar[0]),
+                                                           F.lit(self.calendar[1])))
+            parts = calendar_columns("date_key")
+            return inside.withColumns({c: parts[c] for c in cols if c != "date_key"})
         dim = self._dim("date", self.dim_date.select(*cols))
-        return (lines if lines is not None else self.lines).join(dim, "date_key")
+        return base.join(dim, "date_key")
 
     def with_customer(self, lines: DataFrame | None = None, cols=None) -> DataFrame:
         cols = cols or ["customer_key", "loyalty_tier"]
-        dim = self._dim("customer", self.dim_customer.select(*cols))
         base = lines if lines is not None else self.lines
+        if self._carried(base, cols):
+            return base.filter(F.col("customer_key").isNotNull())
+        dim = self._dim("customer", self.dim_customer.select(*cols))
         base = base.drop(*[c for c in cols if c != "customer_key" and c in base.columns])
         return base.join(dim, "customer_key")
 
     def with_location(self, lines: DataFrame | None = None, cols=None, how: str = "inner") -> DataFrame:
         cols = cols or ["location_key", "city", "state", "region"]
+        base = lines if lines is not None else self.lines
+        if self._carried(base, cols):
+            return base.filter(F.col("location_key").isNotNull()) if how == "inner" else base
         dim = self._dim("location", self.dim_location.select(*cols))
-        return (lines if lines is not None else self.lines).join(dim, "location_key", how)
+        base = base.drop(*[c for c in cols if c != "location_key" and c in base.columns])
+        return base.join(dim, "location_key", how)
