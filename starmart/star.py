@@ -28,10 +28,10 @@ CARRIED = {
     "location": ["city", "state", "region"],
 }
 
-# Dimensions whose feed has at most this many rows are broadcast to the fact
+# Dimensions whose feed has at most this many rows (tens of MB in memory) are broadcast to the fact
 # join. A dimension never has more rows than its feed, so the row count of the
 # feed (read from Parquet footers) bounds what is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def feed_sizes(feeds: dict[str, DataFrame]) -> dict[str, int]:

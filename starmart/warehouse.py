@@ -37,7 +37,7 @@ from starmart.operators import facts
 from starmart.operators.numbering import SINGLE_TASK_ROWS, max_key
 from starmart.session import checkpoint_dir
 from starmart.sources.feeds import FRACTION, MONEY, read_feed, read_order_lines
-from starmart.star import BROADCAST_ROW_LIMIT, Star, feed_sizes
+from starmart.star import BROADCAST_ROW_LIMIT, Star
 
 STEPS = ["dim_customer", "dim_product", "dim_location", "dim_date", "fact_orders"]
 
@@ -143,6 +143,8 @@ def scratch_root(spark: SparkSession, label: str) -> str:
 class Warehouse:
     spark: SparkSession
     root: str
+    # Committed (load_id, step) pairs, read once and refreshed after each commit.
+    _log_cache: list[tuple[int, str]] | None = None
 
     # Storage -------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -166,9 +168,13 @@ class Warehouse:
     def log(self) -> DataFrame:
         return self._read("_load_log", LOG_SCHEMA)
 
+    def _committed(self) -> list[tuple[int, str]]:
+        if self._log_cache is None:
+            self._log_cache = [(r[0], r[1]) for r in self.log().select("load_id", "step").distinct().collect()]
+        return self._log_cache
+
     def _committed_ids(self, step: str, before: int | None = None) -> list[int]:
-        rows = self.log().filter(F.col("step") == step).select("load_id").distinct().collect()
-        ids = sorted(r[0] for r in rows)
+        ids = sorted({i for i, s in self._committed() if s == step})
         return [i for i in ids if before is None or i < before]
 
     def stored(self, name: str, before: int | None = None, lineage: bool = False) -> DataFrame:
@@ -202,10 +208,12 @@ class Warehouse:
             LOG_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(self.path("_load_log"))
+        self._log_cache = None
 
     def _next_load_id(self, steps: list[str]) -> int:
         """The number of an unfinished load to resume, else a new number."""
-        log = self.log().select("load_id", "step").collect()
+        self._log_cache = None
+        log = self._committed()
         done: dict[int, set[str]] = {}
         for load_id, step in log:
             done.setdefault(load_id, set()).add(step)
@@ -237,16 +245,17 @@ class Warehouse:
         if high is not None:
             feed = feed.filter(F.col("batch_id") <= high)
         existing = self.stored(name, before=load_id)
-        rows_in = feed_sizes({"feed": feed})["feed"]
+        required = {"dim_customer": dims.CUSTOMER_REQUIRED, "dim_product": dims.PRODUCT_REQUIRED,
+                    "dim_location": dims.LOCATION_REQUIRED}[name]
+        stats = feed.agg(
+            F.count(F.lit(1)), F.count_if(~dims.all_present(required)), F.max("batch_id")
+        ).first()
+        rows_in, invalid, high_batch = int(stats[0]), int(stats[1]), stats[2]
         bounded = rows_in <= SINGLE_TASK_ROWS
         builder = {"dim_customer": dims.customer_rows, "dim_product": dims.product_rows,
                    "dim_location": dims.location_rows}[name]
-        required = {"dim_customer": dims.CUSTOMER_REQUIRED, "dim_product": dims.PRODUCT_REQUIRED,
-                    "dim_location": dims.LOCATION_REQUIRED}[name]
         new = self._materialise(builder(feed, existing, bounded))
         added = new.count()
-        invalid = feed.filter(~dims.all_present(required)).count()
-        high_batch = feed.agg(F.max("batch_id")).first()[0]
         self._write_partition(name, new, load_id)
         self._commit(load_id, name, rows_in, added, invalid, high_batch=high_batch)
 
@@ -292,8 +301,8 @@ class Warehouse:
         rejected = self._materialise(facts.rejected_lines(classified))
         added = accepted.count()
         n_rejected = rejected.count()
-        rows_read = order_lines.count()
-        high_ingested = order_lines.agg(F.max("ingested_at")).first()[0]
+        stats = order_lines.agg(F.count(F.lit(1)), F.max("ingested_at")).first()
+        rows_read, high_ingested = int(stats[0]), stats[1]
         self._write_partition("fact_quarantine", rejected, load_id)
         self._write_partition("fact_orders", accepted, load_id)
         if stop_before_commit:
