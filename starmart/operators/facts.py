@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import line_amounts
 from starmart.operators.dedup import first_rows
-from starmart.operators.numbering import number_globally
+from starmart.operators.numbering import number_globally, range_partitions
 from starmart.sources.feeds import CURRENT, ORDER_LINES_SCHEMA
 
 LINE_KEY = ["order_id", "line_no"]
@@ -132,9 +132,14 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*cols)
 
 
-def with_line_ids(lines: DataFrame, start: int = 0) -> DataFrame:
-    """Number accepted lines ``start + 1, start + 2, ...`` by ``(ingested_at, order_id, line_no)``."""
-    return number_globally(lines, LINE_ORDER, "order_line_id", start)
+def with_line_ids(lines: DataFrame, start: int = 0, rows_bound: int | None = None) -> DataFrame:
+    """Number accepted lines ``start + 1, start + 2, ...`` by ``(ingested_at, order_id, line_no)``.
+
+    ``rows_bound`` (for example the raw feeds' row count) sizes the range
+    partitions of the numbering.
+    """
+    return number_globally(lines, LINE_ORDER, "order_line_id", start,
+                           range_partitions(lines, rows_bound))
 
 
 def fact_rows(lines_with_ids: DataFrame) -> DataFrame:

@@ -33,6 +33,10 @@ ROWS_PER_BUCKET = 1 << 20
 # Inputs with at most this many rows may be numbered by a single window task.
 SINGLE_TASK_ROWS = 2_000_000
 
+# Target rows per range partition of a global numbering: keeps each sorted
+# partition, and the window that sums it, within one task's memory.
+ROWS_PER_RANGE_PARTITION = 4_000_000
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -121,6 +125,14 @@ def number_globally(
     return numbered.drop("_nb_mid", "_nb_part", "_nb_pos", "_nb_offset")
 
 
+def range_partitions(df: DataFrame, rows_bound: int | None) -> int:
+    """Range partitions for numbering up to ``rows_bound`` rows (at least the shuffle setting)."""
+    base = shuffle_partitions(df.sparkSession)
+    if rows_bound is None:
+        return base
+    return max(base, -(-rows_bound // ROWS_PER_RANGE_PARTITION))
+
+
 def max_key(df: DataFrame, key: str) -> int:
     """Largest value of ``key`` in ``df``, or 0 for an empty table."""
     value = df.agg(F.max(key)).first()[0]

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.ids import order_id as order_id_of
 from starmart.functions.money import FRACTION, MONEY, line_amounts
-from starmart.operators.numbering import number_globally
+from starmart.operators.numbering import number_globally, range_partitions
 
 # Discount choices, each listed once per unit of weight (0 has weight 3).
 DISCOUNT_CHOICES = ["0.00", "0.00", "0.00", "0.05", "0.10", "0.15", "0.20"]
@@ -127,6 +127,8 @@ def synthetic_orders(
     return lines.select("order_no", "line_no", *SYNTHETIC_COLUMNS)
 
 
-def number_synthetic_lines(lines: DataFrame, start: int = 0) -> DataFrame:
+def number_synthetic_lines(lines: DataFrame, start: int = 0, n_orders: int | None = None) -> DataFrame:
     """Add ``order_line_id`` numbering lines by (order number, line position) above ``start``."""
-    return number_globally(lines, ["order_no", "line_no"], "order_line_id", start)
+    bound = n_orders * MAX_LINES if n_orders else None
+    return number_globally(lines, ["order_no", "line_no"], "order_line_id", start,
+                           range_partitions(lines, bound))

@@ -44,11 +44,11 @@ def category_performance(star: Star) -> DataFrame:
         lines,
         ["category"],
         {"units": "quantity", "net": "net_revenue", "profit": "profit",
-         "discount_sum": "discount_pct"},
-        line_count="discount_lines",
+         "discount_sum": "discount_pct",
+         "discount_lines": F.col("discount_pct").isNotNull().cast(T.LongType())},
         orders="total_orders",
     )
-    # Accepted lines always carry a discount, so the line count is the mean's denominator.
+    # The mean discount skips lines without one, as an average does.
     out = agg.select(
         "category",
         as_long("total_orders").alias("total_orders"),

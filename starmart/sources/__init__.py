@@ -3,6 +3,7 @@
 from starmart.sources.feeds import (
     CURRENT,
     FEED_SCHEMAS,
+    conform,
     LEGACY,
     feed_path,
     read_feed,
@@ -14,6 +15,7 @@ from starmart.sources.feeds import (
 
 __all__ = [
     "CURRENT",
+    "conform",
     "FEED_SCHEMAS",
     "LEGACY",
     "feed_path",

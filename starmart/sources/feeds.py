@@ -149,3 +149,17 @@ def read_order_lines(spark: SparkSession, source_dir: str, defaults: bool = True
     return tagged_order_lines(
         read_feed(spark, source_dir, CURRENT), read_feed(spark, source_dir, LEGACY), defaults
     )
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Bind any DataFrame to feed ``name``'s fixed schema: its columns, in order, cast.
+
+    Lets in-memory or differently typed batches (for example from another
+    system) go through the same loads as the Parquet feeds. A column the feed
+    has but the batch lacks is an error, so nothing is silently defaulted.
+    """
+    schema = FEED_SCHEMAS[name]
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{name} batch lacks columns: {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

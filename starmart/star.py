@@ -59,6 +59,8 @@ class Star:
     # True when every line's keys were resolved against these dimensions and
     # the lines carry the CARRIED attributes; joins to them can then be skipped.
     resolved: bool = False
+    # Upper bound on fact lines (raw order rows), when known; sizes global numbering.
+    line_rows: int | None = None
 
     @classmethod
     def from_tables(
@@ -85,9 +87,13 @@ class Star:
         customer_feed = read_feed(spark, source_dir, "customer_feed")
         product_feed = read_feed(spark, source_dir, "product_feed")
         location_feed = read_feed(spark, source_dir, "ship_locations")
+        current = read_feed(spark, source_dir, "order_lines")
+        legacy = read_feed(spark, source_dir, "order_lines_legacy")
         sizes = feed_sizes(
-            {"customer": customer_feed, "product": product_feed, "location": location_feed}
+            {"customer": customer_feed, "product": product_feed, "location": location_feed,
+             "current": current, "legacy": legacy}
         )
+        line_rows = sizes.pop("current") + sizes.pop("legacy")
         small = {name: rows <= broadcast_row_limit for name, rows in sizes.items()}
         # The calendar has one row per day of a fixed range.
         small["date"] = (calendar[1] - calendar[0]).days + 1 <= broadcast_row_limit
@@ -108,7 +114,7 @@ class Star:
         carried = [c for cols in CARRIED.values() for c in cols]
         return cls(customers, products, locations, dates,
                    facts.accepted_lines(classified, carried), classified, calendar, small,
-                   resolved=True)
+                   resolved=True, line_rows=line_rows)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -119,7 +125,7 @@ class Star:
 
     def fact_orders(self, start: int = 0) -> DataFrame:
         """Stored-form fact rows, with ``order_line_id`` assigned."""
-        return facts.fact_rows(facts.with_line_ids(self.lines, start))
+        return facts.fact_rows(facts.with_line_ids(self.lines, start, self.line_rows))
 
     # Joins to dimensions, broadcasting only the ones whose size was bounded.
     def _dim(self, name: str, df: DataFrame) -> DataFrame:

@@ -296,13 +296,13 @@ class Warehouse:
             broadcast_products=sizes["dim_product"] <= BROADCAST_ROW_LIMIT,
             broadcast_locations=sizes["dim_location"] <= BROADCAST_ROW_LIMIT,
         ))
+        stats = order_lines.agg(F.count(F.lit(1)), F.max("ingested_at")).first()
+        rows_read, high_ingested = int(stats[0]), stats[1]
         start = max_key(self.stored("fact_orders", before=load_id), "order_line_id")
-        accepted = facts.with_line_ids(facts.accepted_lines(classified), start)
+        accepted = facts.with_line_ids(facts.accepted_lines(classified), start, rows_read)
         rejected = self._materialise(facts.rejected_lines(classified))
         added = accepted.count()
         n_rejected = rejected.count()
-        stats = order_lines.agg(F.count(F.lit(1)), F.max("ingested_at")).first()
-        rows_read, high_ingested = int(stats[0]), stats[1]
         self._write_partition("fact_quarantine", rejected, load_id)
         self._write_partition("fact_orders", accepted, load_id)
         if stop_before_commit:
@@ -480,7 +480,7 @@ class Warehouse:
                 self.stored("dim_location"), n_orders, first_order_no, seed, date_range, small,
             )
             start = max_key(self.stored("fact_orders", before=load_id), "order_line_id")
-            numbered = synthetic.number_synthetic_lines(lines, start).withColumns({
+            numbered = synthetic.number_synthetic_lines(lines, start, n_orders).withColumns({
                 "ingested_at": F.lit(None).cast(T.TimestampNTZType()),
                 "source": F.lit("synthetic"),
             })
