@@ -105,29 +105,38 @@ def unique_check(tables: dict[str, DataFrame], keys=STAR_KEYS) -> DataFrame:
 def foreign_key_check(fact: DataFrame, dims_by_table: dict[str, DataFrame]) -> DataFrame:
     """(fk_column, orphan_rows, null_rows) for each fact foreign key.
 
-    Fact keys are first counted per distinct value, so only one row per key
-    value meets the dimension in the anti join.
+    One pass over the facts: every line contributes its four keys as
+    (column, value) pairs, which are counted per distinct value before meeting
+    the dimensions' keys in a single anti join.
     """
-    frames = []
-    for fk, table in FOREIGN_KEYS:
-        per_value = fact.groupBy(fk).agg(F.count(F.lit(1)).alias("n"))
-        known = dims_by_table[table].select(fk)
-        orphans = (
-            per_value.filter(F.col(fk).isNotNull())
-            .join(known, fk, "left_anti")
-            .select(F.lit("orphan").alias("kind"), "n")
-        )
-        nulls = per_value.filter(F.col(fk).isNull()).select(F.lit("null").alias("kind"), "n")
-        both = orphans.unionByName(nulls)
-        frames.append(
-            both.agg(
-                F.coalesce(F.sum(F.when(F.col("kind") == "orphan", F.col("n"))), F.lit(0))
-                .cast(T.LongType()).alias("orphan_rows"),
-                F.coalesce(F.sum(F.when(F.col("kind") == "null", F.col("n"))), F.lit(0))
-                .cast(T.LongType()).alias("null_rows"),
-            ).select(F.lit(fk).alias("fk_column"), "orphan_rows", "null_rows")
+    spark = fact.sparkSession
+    pairs = F.array(*[
+        F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast(T.StringType()).alias("value"))
+        for fk, _ in FOREIGN_KEYS
+    ])
+    per_value = fact.select(F.inline(pairs)).groupBy("fk_column", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    known = _union_all([
+        dims_by_table[table].select(F.lit(fk).alias("fk_column"),
+                                    F.col(fk).cast(T.StringType()).alias("value"))
+        for fk, table in FOREIGN_KEYS
+    ])
+    orphans = per_value.filter(F.col("value").isNotNull()).join(
+        known, ["fk_column", "value"], "left_anti"
+    ).groupBy("fk_column").agg(F.sum("n").alias("orphan_rows"))
+    nulls = per_value.filter(F.col("value").isNull()).groupBy("fk_column").agg(
+        F.sum("n").alias("null_rows")
+    )
+    columns = spark.createDataFrame([(fk, i) for i, (fk, _) in enumerate(FOREIGN_KEYS)],
+                                    "fk_column string, position int")
+    zero = F.lit(0).cast(T.LongType())
+    return F.broadcast(columns).join(orphans, "fk_column", "left").join(nulls, "fk_column", "left") \
+        .orderBy("position").select(
+            "fk_column",
+            F.coalesce(F.col("orphan_rows").cast(T.LongType()), zero).alias("orphan_rows"),
+            F.coalesce(F.col("null_rows").cast(T.LongType()), zero).alias("null_rows"),
         )
-    return _union_all(frames)
 
 
 def star_tables(star: Star, fact_orders: DataFrame) -> dict[str, DataFrame]:

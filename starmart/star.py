@@ -34,6 +34,12 @@ CARRIED = {
 BROADCAST_ROW_LIMIT = 500_000
 
 
+# Feed row counts per (application, feed folder). They only steer broadcast and
+# partitioning choices, never results, so a count taken earlier in the same
+# application is good enough.
+_SIZE_MEMO: dict[tuple[str, str], dict[str, int]] = {}
+
+
 def feed_sizes(feeds: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several feeds in one job (Parquet answers from its footers)."""
     tagged = [df.select(F.lit(name).alias("feed")) for name, df in feeds.items()]
@@ -89,10 +95,13 @@ class Star:
         location_feed = read_feed(spark, source_dir, "ship_locations")
         current = read_feed(spark, source_dir, "order_lines")
         legacy = read_feed(spark, source_dir, "order_lines_legacy")
-        sizes = feed_sizes(
-            {"customer": customer_feed, "product": product_feed, "location": location_feed,
-             "current": current, "legacy": legacy}
-        )
+        memo_key = (spark.sparkContext.applicationId, source_dir)
+        if memo_key not in _SIZE_MEMO:
+            _SIZE_MEMO[memo_key] = feed_sizes(
+                {"customer": customer_feed, "product": product_feed, "location": location_feed,
+                 "current": current, "legacy": legacy}
+            )
+        sizes = dict(_SIZE_MEMO[memo_key])
         line_rows = sizes.pop("current") + sizes.pop("legacy")
         small = {name: rows <= broadcast_row_limit for name, rows in sizes.items()}
         # The calendar has one row per day of a fixed range.
