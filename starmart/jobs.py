@@ -31,68 +31,84 @@ from starmart.star import Star
 
 
 def star(spark: SparkSession, source_dir: str) -> Star:
+    """The star derived from the feeds under ``source_dir``."""
     return Star.from_feeds(spark, source_dir)
 
 
 def feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five raw feeds, each read with its fixed schema."""
     return {name: read_feed(spark, source_dir, name) for name in FEED_SCHEMAS}
 
 
 # The seven business reports.
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, units, net revenue, profit and mean discount per category."""
     return reports.category_performance(star(spark, source_dir))
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue and distinct orders per (year, month); the year is not shown."""
     return reports.monthly_revenue(star(spark, source_dir))
 
 
 def product_revenue_rank(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` (product_name, category) groups by net revenue, with two ranks."""
     return reports.product_revenue_rank(star(spark, source_dir), k)
 
 
 def cumulative_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per month number (years folded) with a running total."""
     return reports.cumulative_revenue(star(spark, source_dir))
 
 
 def region_tier_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders and net revenue per (ship-to region, loyalty tier)."""
     return reports.region_tier_revenue(star(spark, source_dir))
 
 
 def product_return_rate(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    """The ``k`` product names with the highest share of returned lines."""
     return reports.product_return_rate(star(spark, source_dir), k)
 
 
 def monthly_revenue_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per month number with the previous month's and the change."""
     return reports.monthly_revenue_change(star(spark, source_dir))
 
 
 # Loads, as DataFrames of what a load stores.
 def customer_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_customer: first valid feed row per customer ID, keys in delivery order."""
     return star(spark, source_dir).dim_customer
 
 
 def product_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_product: first valid feed row per product ID; later cost changes are ignored."""
     return star(spark, source_dir).dim_product
 
 
 def location_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_location: one row per (city, state, pincode), NULL pincodes equal."""
     return star(spark, source_dir).dim_location
 
 
 def fact_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """fact_orders: accepted distinct lines of both feeds, keyed and priced, with line IDs."""
     return star(spark, source_dir).fact_orders()
 
 
 def order_lines_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per (order_id, line_no), the earliest-ingested copy, without the source tag."""
     return quality.dedup_order_lines(read_order_lines(spark, source_dir, defaults=False))
 
 
 def order_lines_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct lines the fact load rejects, each with the first rule it breaks."""
     return star(spark, source_dir).quarantine.select(*facts.QUARANTINE_COLUMNS)
 
 
 def legacy_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legacy order lines at full width, with the schema defaults for absent columns."""
     return with_fact_defaults(read_feed(spark, source_dir, LEGACY))
 
 
@@ -139,20 +155,24 @@ def surrogate_keys(spark: SparkSession, source_dir: str, current_max: int = 1_00
 
 # Data quality.
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(table_name, column_name, null_rows) for every required column, zero included."""
     return quality.null_counts(feeds(spark, source_dir))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate key values and rows per key of the loaded star tables."""
     s = star(spark, source_dir)
     return quality.unique_check(quality.star_tables(s, s.fact_orders()))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(fk_column, orphan_rows, null_rows) for each fact foreign key."""
     s = star(spark, source_dir)
     return quality.foreign_key_check(s.lines, quality.star_tables(s, s.lines))
 
 
 def star_integrity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One health report: nulls, duplicate keys, orphans, rejects and repeats."""
     s = star(spark, source_dir)
     tables = quality.star_tables(s, s.fact_orders())
     return quality.star_integrity_summary(
@@ -165,217 +185,268 @@ def star_integrity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order feed: raw rows, distinct lines, accepted, rejected, revenue, unmatched places."""
     return quality.feed_reconciliation(read_order_lines(spark, source_dir), star(spark, source_dir))
 
 
 def id_format_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(table_name, column_name, value, rows) for each ID value breaking its format."""
     return quality.id_format_violations(feeds(spark, source_dir))
 
 
 def order_header_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose lines disagree on customer, order date or ship-to place."""
     return quality.order_header_conflicts(order_lines_dedup(spark, source_dir))
 
 
 def late_lines_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per (order month, arrival delay band) with the largest delay."""
     return quality.late_lines_report(order_lines_dedup(spark, source_dir))
 
 
 def customer_dropped_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attribute values that later valid feed rows offered but the load ignored."""
     s = star(spark, source_dir)
     return quality.customer_dropped_changes(read_feed(spark, source_dir, "customer_feed"),
                                             s.dim_customer)
 
 
 def product_cost_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose latest offered unit cost differs from the stored one."""
     s = star(spark, source_dir)
     return quality.product_cost_drift(read_feed(spark, source_dir, "product_feed"), s.dim_product)
 
 
 def location_reload_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery batch: rows, valid rows, new places and plain re-insertions."""
     return quality.location_reload_effect(read_feed(spark, source_dir, "ship_locations"))
 
 
 def customer_tier_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated versions of each customer's loyalty tier as successive batches offered it."""
     return quality.customer_tier_history(read_feed(spark, source_dir, "customer_feed"))
 
 
 # Revenue over time.
 def monthly_revenue_by_year(spark: SparkSession, source_dir: str, year: int | None = None) -> DataFrame:
+    """Net revenue and distinct orders per calendar (year, month), optionally one year."""
     return timeline.monthly_revenue_by_year(star(spark, source_dir), year)
 
 
 def cumulative_revenue_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net revenue with a running total that restarts every calendar year."""
     return timeline.cumulative_revenue_by_year(star(spark, source_dir))
 
 
 def monthly_revenue_change_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month change on a true timeline; January compares with December."""
     return timeline.monthly_revenue_change_by_year(star(spark, source_dir))
 
 
 def quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue, profit, units and distinct orders per calendar (year, quarter)."""
     return timeline.quarterly_revenue(star(spark, source_dir))
 
 
 def weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue, orders and active days per (calendar year, ISO week)."""
     return timeline.weekly_revenue(star(spark, source_dir))
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue, lines, distinct orders and units for every day with lines."""
     return timeline.daily_revenue(star(spark, source_dir))
 
 
 def day_of_week_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue, orders, active days and revenue per active day for each weekday."""
     return timeline.day_of_week_revenue(star(spark, source_dir))
 
 
 def weekend_revenue_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of net revenue and orders on weekends versus weekdays per year."""
     return timeline.weekend_revenue_split(star(spark, source_dir))
 
 
 def category_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue, profit, units and orders per (category, year, month)."""
     return timeline.category_month_revenue(star(spark, source_dir))
 
 
 def moving_average_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net revenue with a trailing moving average over calendar days."""
     return timeline.moving_average_daily_revenue(star(spark, source_dir))
 
 
 def average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (year, month): orders, mean order value, lines and units per order, largest order."""
     return timeline.average_order_value(star(spark, source_dir))
 
 
 # Customers.
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer with lines: orders, lines, units, revenue, profit, returns, first and last dates."""
     return customers.customer_lifetime_value(star(spark, source_dir))
 
 
 def top_customers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` customers with the highest net revenue, with rank and share of the total."""
     return customers.top_customers(star(spark, source_dir), k)
 
 
 def customer_order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every order, the days since the same customer's previous order."""
     return customers.customer_order_gaps(star(spark, source_dir))
 
 
 def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's cumulative net revenue after every order, in order sequence."""
     return customers.customer_running_spend(star(spark, source_dir))
 
 
 def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per (year, month): new and returning ordering customers and their revenue."""
     return customers.new_vs_returning_customers(star(spark, source_dir))
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-month cohort active in each later month."""
     return customers.cohort_retention(star(spark, source_dir))
 
 
 def loyalty_tier_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, orders, net revenue and average order value per loyalty tier."""
     return customers.loyalty_tier_revenue(star(spark, source_dir))
 
 
 def dormant_customers(spark: SparkSession, source_dir: str,
                       as_of: dt.date = dt.date(2024, 12, 31), days: int = 180) -> DataFrame:
+    """Customers without an order in the ``days`` days before ``as_of``, never-buyers included."""
     return customers.dormant_customers(star(spark, source_dir), as_of, days)
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores (1 worst to 5 best) per customer."""
     return customers.rfm_scores(star(spark, source_dir))
 
 
 def customer_revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year: customers, top customer's share, top 1% share and the Gini coefficient."""
     return customers.customer_revenue_concentration(star(spark, source_dir))
 
 
 # Products, places and discounts.
 def product_rank_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product with lines, ranked by net revenue overall and within its category."""
     return products.product_rank_all(star(spark, source_dir))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Products ranked at most ``k`` within their category, ties at the cut included."""
     return products.top_products_per_category(star(spark, source_dir), k)
 
 
 def pareto_products(spark: SparkSession, source_dir: str, threshold: float = 80.0) -> DataFrame:
+    """Products making up the first ``threshold`` percent of net revenue, with cumulative share."""
     return products.pareto_products(star(spark, source_dir), threshold)
 
 
 def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned lines and revenue as shares of all lines per category."""
     return products.return_rate_by_category(star(spark, source_dir))
 
 
 def return_rate_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line return rate per (ship-to region, year)."""
     return products.return_rate_by_region(star(spark, source_dir))
 
 
 def discount_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units, revenue, discount given and profit per discount level."""
     return products.discount_band_summary(star(spark, source_dir))
 
 
 def loss_making_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose total profit is negative, with loss lines and mean discount."""
     return products.loss_making_products(star(spark, source_dir))
 
 
 def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue products that appear on no accepted fact line."""
     return products.unsold_products(star(spark, source_dir))
 
 
 def price_markup_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines priced outside ``low``..``high`` times unit cost (bounds rounded to cents)."""
     s = star(spark, source_dir)
     return products.price_markup_outliers(s.fact_orders(), s.dim_product)
 
 
 def revenue_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's share of net revenue and its profit margin."""
     return products.revenue_share_by_category(star(spark, source_dir))
 
 
 def region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, orders, net revenue and profit per ship-to region; unmatched places as NULL."""
     return products.region_revenue(star(spark, source_dir))
 
 
 def city_rank_in_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ship-to places ranked by net revenue within their region."""
     return products.city_rank_in_region(star(spark, source_dir))
 
 
 def region_category_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue by region and category with region subtotals and a grand total."""
     return products.region_category_subtotals(star(spark, source_dir))
 
 
 # Baskets.
 def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order: customer, place and date from its lines, with exact totals."""
     return baskets.order_summary(star(spark, source_dir))
 
 
 def order_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders have one, two, ... accepted lines, with share and mean value."""
     return baskets.order_size_distribution(star(spark, source_dir))
 
 
 def category_pair_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often two categories are bought in the same order, with lift."""
     return baskets.category_pair_baskets(star(spark, source_dir))
 
 
 def product_pair_counts(spark: SparkSession, source_dir: str, min_orders: int = 20) -> DataFrame:
+    """Product pairs bought together in at least ``min_orders`` orders, with support."""
     return baskets.product_pair_counts(star(spark, source_dir), min_orders)
 
 
 def product_cobuy_components(spark: SparkSession, source_dir: str, min_orders: int = 20) -> DataFrame:
+    """Connected clusters of products linked by frequent co-purchase."""
     return baskets.product_cobuy_components(star(spark, source_dir), min_orders)
 
 
 # Approximate and sampled answers.
 def approx_distinct_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct orders and customers per calendar (year, month)."""
     return approx.approx_distinct_orders_by_month(star(spark, source_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year: exact order count and approximate median, 90th and 99th percentile order value."""
     return approx.approx_order_value_quantiles(star(spark, source_dir))
 
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str, threshold: float = 0.005) -> DataFrame:
+    """Products on at least ``threshold`` of all fact lines, with their line counts."""
     return approx.heavy_hitter_products(star(spark, source_dir), threshold)
 
 
 def sampled_revenue_estimate(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
+    """Yearly net revenue estimated from a Bernoulli sample of whole orders."""
     return approx.sampled_revenue_estimate(star(spark, source_dir), fraction, seed)
 
 
@@ -537,47 +608,56 @@ def _dedup_stream(spark: SparkSession, source_dir: str, label: str):
 
 
 def stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines streamed into fact_orders once each, across restarts."""
     return _fact_stream(spark, source_dir, "stream-fact").fact_orders()
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed daily revenue of on-time lines, with lines too late counted."""
     return _fact_stream(spark, source_dir, "stream-daily").daily_revenue()
 
 
 def stream_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed per-customer orders, lines, revenue and latest arrival."""
     return _fact_stream(spark, source_dir, "stream-customer").customer_spend()
 
 
 def stream_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each streamed order line forwarded once, as first ingested."""
     cols = ["order_id", "line_no", "customer_id", "product_id", "order_date", "quantity",
             "unit_price", "discount_pct", "is_returned", "ingested_at"]
     return _dedup_stream(spark, source_dir, "stream-dedup").lines().select(*cols)
 
 
 def stream_ingest_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, first arrivals and repeats per clock hour of ingestion."""
     return _dedup_stream(spark, source_dir, "stream-hourly").hourly_counts()
 
 
 # Learned analyses.
 def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each line is returned, from a model fitted on the other orders."""
     from starmart.plans import models
 
     return models.return_propensity_model(star(spark, source_dir))
 
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 3) -> DataFrame:
+    """Next ``horizon`` months of net revenue per category after the history (optionally cut at ``through``)."""
     from starmart.plans import models
 
     return models.monthly_revenue_forecast(star(spark, source_dir), horizon)
 
 
 def customer_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """k-means segment of every customer with lines, over standardised features."""
     from starmart.plans import models
 
     return models.customer_segments(star(spark, source_dir), k)
 
 
 def product_recommendations(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Top ``n`` products per customer by co-purchase with what the customer bought."""
     from starmart.plans import models
 
     return models.product_recommendations(star(spark, source_dir), n)
