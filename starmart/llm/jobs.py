@@ -8,10 +8,12 @@ source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html) and
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import exact_dedup, language, mixing, packing, simhash, token_counts
+from starmart.llm import exact_dedup, language, mixing, nearest, packing, simhash, token_counts, toxicity, warc
+from starmart.session import checkpoint_dir
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -54,3 +56,23 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack(table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    held_out = language.id_remainder("doc_id", 5) == 0
+    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
+    return toxicity.toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared checkpoint folder, and list their records as read back."""
+    path = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_archives(table(spark, source_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    return nearest.nearest_neighbours(table(spark, source_dir, "embeddings"), every=100, k=10)
