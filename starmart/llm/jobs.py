@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import exact_dedup, language, mixing, nearest, packing, simhash, token_counts, toxicity, warc
+from starmart.llm import exact_dedup, language, licenses, mixing, nearest, packing, simhash, token_counts, toxicity, warc
 from starmart.session import checkpoint_dir
 
 
@@ -76,3 +76,8 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding."""
     return nearest.nearest_neighbours(table(spark, source_dir, "embeddings"), every=100, k=10)
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.scan_licenses(table(spark, source_dir, "documents"))
