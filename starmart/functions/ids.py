@@ -14,9 +14,9 @@ from starmart.functions.money import col_of
 
 # Natural ID formats: customer 'C' + exactly 10 digits, product 'PRD-' +
 # exactly 7 digits, order 'ORD' + at least 6 digits.
-CUSTOMER_ID_PATTERN = r"^C[0-9]{10}$"
-PRODUCT_ID_PATTERN = r"^PRD-[0-9]{7}$"
-ORDER_ID_PATTERN = r"^ORD[0-9]{6,}$"
+CUSTOMER_ID_PATTERN = r"^C[0-9]{10}\z"
+PRODUCT_ID_PATTERN = r"^PRD-[0-9]{7}\z"
+ORDER_ID_PATTERN = r"^ORD[0-9]{6,}\z"
 
 ID_PATTERNS = {
     "customer_id": CUSTOMER_ID_PATTERN,

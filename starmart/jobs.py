@@ -76,25 +76,38 @@ def monthly_revenue_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_revenue_change(star(spark, source_dir))
 
 
-# Loads, as DataFrames of what a load stores.
+# Loads: each stores its tables in a new warehouse and returns what is stored.
+def _loaded_dimension(spark: SparkSession, source_dir: str, name: str, feed: str) -> DataFrame:
+    warehouse = _fresh_warehouse(spark, name)
+    warehouse.create()
+    warehouse.load_dimension(name, read_feed(spark, source_dir, feed), 1)
+    return warehouse.table(name)
+
+
+def _loaded_warehouse(spark: SparkSession, source_dir: str):
+    warehouse = _fresh_warehouse(spark, "facts")
+    warehouse.load(source_dir)
+    return warehouse
+
+
 def customer_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """dim_customer: first valid feed row per customer ID, keys in delivery order."""
-    return star(spark, source_dir).dim_customer
+    """Store dim_customer: first valid feed row per customer ID, keys in delivery order."""
+    return _loaded_dimension(spark, source_dir, "dim_customer", "customer_feed")
 
 
 def product_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """dim_product: first valid feed row per product ID; later cost changes are ignored."""
-    return star(spark, source_dir).dim_product
+    """Store dim_product: first valid feed row per product ID; later cost changes are ignored."""
+    return _loaded_dimension(spark, source_dir, "dim_product", "product_feed")
 
 
 def location_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """dim_location: one row per (city, state, pincode), NULL pincodes equal."""
-    return star(spark, source_dir).dim_location
+    """Store dim_location: one row per (city, state, pincode), NULL pincodes equal."""
+    return _loaded_dimension(spark, source_dir, "dim_location", "ship_locations")
 
 
 def fact_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """fact_orders: accepted distinct lines of both feeds, keyed and priced, with line IDs."""
-    return star(spark, source_dir).fact_orders()
+    """Store the dimensions, then fact_orders: accepted distinct lines of both feeds, keyed and priced, with line IDs."""
+    return _loaded_warehouse(spark, source_dir).table("fact_orders")
 
 
 def order_lines_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,8 +116,8 @@ def order_lines_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_lines_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct lines the fact load rejects, each with the first rule it breaks."""
-    return star(spark, source_dir).quarantine.select(*facts.QUARANTINE_COLUMNS)
+    """The stored distinct lines that the fact load rejects, each with the first rule it breaks."""
+    return _loaded_warehouse(spark, source_dir).table("fact_quarantine").select(*facts.QUARANTINE_COLUMNS)
 
 
 def legacy_defaults(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.calendar import calendar_columns
 from starmart.operators.dedup import first_rows
-from starmart.operators.numbering import batch_buckets, max_key, number_bounded, number_in_buckets
+from starmart.operators.numbering import batch_buckets, max_key, number_in_buckets
 
 FEED_ORDER = ["batch_id", "row_in_batch"]
 
@@ -73,49 +73,38 @@ def insert_new(
     natural_key: Sequence[str],
     surrogate: str,
     columns: Sequence[str],
-    bounded: bool = False,
 ) -> DataFrame:
-    """Key the winners not yet in ``existing``, continuing above its largest key.
-
-    ``bounded`` says the caller has checked the feed to be small enough for
-    one task to number; otherwise numbering runs per batch bucket.
-    """
+    """Key the winners not yet in ``existing``, continuing above its largest key."""
     start = 0
     fresh = winners
     if existing is not None:
         start = max_key(existing, surrogate)
         known = existing.select(*natural_key)
         fresh = winners.join(known, null_safe_match(winners, known, natural_key), "left_anti")
-    if bounded:
-        keyed = number_bounded(fresh, FEED_ORDER, surrogate, start)
-    else:
-        keyed = number_in_buckets(fresh, batch_buckets(), FEED_ORDER, surrogate, start)
+    keyed = number_in_buckets(fresh, batch_buckets(), FEED_ORDER, surrogate, start)
     return keyed.select(*columns)
 
 
-def customer_rows(feed: DataFrame, existing: DataFrame | None = None,
-                  bounded: bool = False) -> DataFrame:
+def customer_rows(feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New ``dim_customer`` rows from ``customer_feed`` (all rows when nothing is stored)."""
     winners = feed_winners(feed, CUSTOMER_REQUIRED, ["customer_id"])
-    return insert_new(winners, existing, ["customer_id"], "customer_key", CUSTOMER_COLUMNS, bounded)
+    return insert_new(winners, existing, ["customer_id"], "customer_key", CUSTOMER_COLUMNS)
 
 
-def product_rows(feed: DataFrame, existing: DataFrame | None = None,
-                 bounded: bool = False) -> DataFrame:
+def product_rows(feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New ``dim_product`` rows from ``product_feed``; a later cost change is ignored."""
     winners = feed_winners(feed, PRODUCT_REQUIRED, ["product_id"])
-    return insert_new(winners, existing, ["product_id"], "product_key", PRODUCT_COLUMNS, bounded)
+    return insert_new(winners, existing, ["product_id"], "product_key", PRODUCT_COLUMNS)
 
 
-def location_rows(feed: DataFrame, existing: DataFrame | None = None,
-                  bounded: bool = False) -> DataFrame:
+def location_rows(feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """New ``dim_location`` rows from ``ship_locations``.
 
     ``(city, state, pincode)`` is the natural key, a NULL pincode equal to
     another NULL pincode, so re-delivering the same places adds nothing.
     """
     winners = feed_winners(feed, LOCATION_REQUIRED, LOCATION_NATURAL_KEY)
-    return insert_new(winners, existing, LOCATION_NATURAL_KEY, "location_key", LOCATION_COLUMNS, bounded)
+    return insert_new(winners, existing, LOCATION_NATURAL_KEY, "location_key", LOCATION_COLUMNS)
 
 
 def date_rows(spark: SparkSession, start: dt.date, end: dt.date,

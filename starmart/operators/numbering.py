@@ -30,9 +30,6 @@ from starmart.session import checkpoint_dir, shuffle_partitions
 # Rows per bucket of a delivery batch: bounds the rows one window task numbers.
 ROWS_PER_BUCKET = 1 << 20
 
-# Inputs with at most this many rows may be numbered by a single window task.
-SINGLE_TASK_ROWS = 2_000_000
-
 # Target rows per range partition of a global numbering: keeps each sorted
 # partition, and the window that sums it, within one task's memory.
 ROWS_PER_RANGE_PARTITION = 4_000_000
@@ -72,16 +69,6 @@ def number_in_buckets(
     return numbered.drop(*names, "_offset")
 
 
-def number_bounded(df: DataFrame, order: Sequence[Column | str], key: str, start: int = 0) -> DataFrame:
-    """Add ``key`` with one window over all rows.
-
-    Only for inputs whose row count the caller has bounded (a catalogue, a
-    place list): the window runs in a single task.
-    """
-    position = F.row_number().over(Window.orderBy(*_columns(order)))
-    return df.withColumn(key, (F.lit(start) + position).cast(T.LongType()))
-
-
 def batch_buckets(batch_col: str = "batch_id", row_col: str = "row_in_batch") -> dict[str, Column]:
     """Buckets for a (batch, row position) order: the batch and a chunk of its rows."""
     return {

@@ -26,6 +26,7 @@ from starmart.functions.calendar import month_start, months_between_starts
 from starmart.functions.money import money_out, pct_out, ratio_out
 from starmart.operators.numbering import number_globally
 from starmart.plans.aggregates import as_long, order_rollup
+from starmart.session import checkpoint_dir
 from starmart.star import Star
 
 
@@ -232,10 +233,11 @@ def worst_first_rank(df: DataFrame, value: str, worst_first, name: str) -> DataF
     Rows are numbered in worst-first order over a range-partitioned sort, and
     each value takes the smallest position among its rows.
     """
-    numbered = number_globally(df.select("customer_key", value), [worst_first, "customer_key"],
-                               "_pos")
-    first_pos = numbered.groupBy(value).agg(F.min("_pos").alias(name))
-    return df.join(first_pos, value)
+    numbered = number_globally(
+        df.select(F.col("customer_key").alias("_row"), F.col(value).alias("_value")), [worst_first("_value"), "_row"], "_pos"
+    )
+    first_pos = numbered.groupBy("_value").agg(F.min("_pos").alias(name))
+    return df.join(first_pos, F.col(value) == F.col("_value")).drop("_value")
 
 
 def rfm_scores(star: Star, as_of: dt.date = dt.date(2024, 12, 31), buckets: int = 5) -> DataFrame:
@@ -247,10 +249,12 @@ def rfm_scores(star: Star, as_of: dt.date = dt.date(2024, 12, 31), buckets: int
     base = per.join(last, "customer_key").withColumn(
         "recency_days", F.datediff(F.lit(as_of), "last_day").cast(T.IntegerType())
     ).drop("last_day")
+    checkpoint_dir(star.dim_customer.sparkSession)
+    base = base.checkpoint()  # one row per customer, ranked three times
     n = base.agg(F.count(F.lit(1))).scalar()
-    ranked = worst_first_rank(base, "recency_days", F.desc("recency_days"), "r_rank")
-    ranked = worst_first_rank(ranked, "frequency", F.asc("frequency"), "f_rank")
-    ranked = worst_first_rank(ranked, "monetary", F.asc("monetary"), "m_rank")
+    ranked = worst_first_rank(base, "recency_days", F.desc, "r_rank")
+    ranked = worst_first_rank(ranked, "frequency", F.asc, "f_rank")
+    ranked = worst_first_rank(ranked, "monetary", F.asc, "m_rank")
 
     def score(rank: str):
         return (F.lit(1) + F.floor(F.lit(buckets) * (F.col(rank) - 1) / n)).cast(T.IntegerType())

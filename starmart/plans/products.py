@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from starmart.functions.money import money_out, pct_out, ratio_out
 from starmart.operators.numbering import number_globally, running_totals_globally
 from starmart.plans.aggregates import as_long, order_rollup
+from starmart.session import checkpoint_dir
 from starmart.star import Star
 
 PRODUCT_ATTRS = ["product_key", "product_id", "product_name", "category", "unit_cost"]
@@ -31,14 +32,17 @@ def product_revenue(star: Star) -> DataFrame:
 
 def rank_descending(df: DataFrame, value: str, name: str, tiebreak: str) -> DataFrame:
     """Add ``name`` = 1 + number of rows with a strictly higher ``value``."""
-    numbered = number_globally(df.select(tiebreak, value), [F.desc(value), tiebreak], "_pos")
-    first = numbered.groupBy(value).agg(F.min("_pos").cast(T.IntegerType()).alias(name))
-    return df.join(first, value)
+    numbered = number_globally(
+        df.select(F.col(tiebreak).alias("_row"), F.col(value).alias("_value")), [F.desc("_value"), "_row"], "_pos"
+    )
+    first = numbered.groupBy("_value").agg(F.min("_pos").cast(T.IntegerType()).alias(name))
+    return df.join(first, F.col(value) == F.col("_value")).drop("_value")
 
 
 def product_rank_all(star: Star) -> DataFrame:
     """Every product with lines, ranked by net revenue overall and within its category."""
-    per = product_revenue(star)
+    checkpoint_dir(star.dim_product.sparkSession)
+    per = product_revenue(star).checkpoint()  # one row per product, ranked and joined again
     ranked = rank_descending(per, "revenue", "overall_rank", "product_key")
     in_cat = F.rank().over(Window.partitionBy("category").orderBy(F.desc("revenue")))
     return ranked.withColumn("rank_in_category", in_cat.cast(T.IntegerType())).orderBy(
@@ -69,8 +73,8 @@ def pareto_products(star: Star, threshold: float = 80.0) -> DataFrame:
     total = star.with_product(cols=["product_key"]).agg(F.sum("net_revenue")).scalar()
     run = running_totals_globally(per, [F.desc("revenue"), "product_id"], {"cum": "revenue"},
                                   position="position")
-    before_pct = (F.col("cum") - F.col("revenue")) * 100 / total
-    kept = run.filter(before_pct < F.lit(threshold))
+    before = (F.col("cum") - F.col("revenue")) * 100
+    kept = run.filter(before < F.lit(Decimal(str(threshold))) * total)
     return kept.orderBy("position").select(
         "product_key", "product_id", "category", money_out("revenue").alias("net_revenue"),
         as_long("position").alias("position"), pct_out("cum", total, 3).alias("cum_share_pct"),

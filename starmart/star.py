@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import calendar_columns
 from starmart.operators import dimensions as dims
 from starmart.operators import facts
-from starmart.operators.numbering import SINGLE_TASK_ROWS
 from starmart.sources.feeds import read_feed, read_order_lines
 
 # Dimension attributes carried onto the fact lines of a star derived from feeds.
@@ -34,12 +33,6 @@ CARRIED = {
 BROADCAST_ROW_LIMIT = 500_000
 
 
-# Feed row counts per (application, feed folder). They only steer broadcast and
-# partitioning choices, never results, so a count taken earlier in the same
-# application is good enough.
-_SIZE_MEMO: dict[tuple[str, str], dict[str, int]] = {}
-
-
 def feed_sizes(feeds: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several feeds in one job (Parquet answers from its footers)."""
     tagged = [df.select(F.lit(name).alias("feed")) for name, df in feeds.items()]
@@ -95,21 +88,18 @@ class Star:
         location_feed = read_feed(spark, source_dir, "ship_locations")
         current = read_feed(spark, source_dir, "order_lines")
         legacy = read_feed(spark, source_dir, "order_lines_legacy")
-        memo_key = (spark.sparkContext.applicationId, source_dir)
-        if memo_key not in _SIZE_MEMO:
-            _SIZE_MEMO[memo_key] = feed_sizes(
-                {"customer": customer_feed, "product": product_feed, "location": location_feed,
-                 "current": current, "legacy": legacy}
-            )
-        sizes = dict(_SIZE_MEMO[memo_key])
+        # Counted for every star: a feed that has grown must not be broadcast.
+        sizes = feed_sizes(
+            {"customer": customer_feed, "product": product_feed, "location": location_feed,
+             "current": current, "legacy": legacy}
+        )
         line_rows = sizes.pop("current") + sizes.pop("legacy")
         small = {name: rows <= broadcast_row_limit for name, rows in sizes.items()}
         # The calendar has one row per day of a fixed range.
         small["date"] = (calendar[1] - calendar[0]).days + 1 <= broadcast_row_limit
-        one_task = {name: rows <= SINGLE_TASK_ROWS for name, rows in sizes.items()}
-        customers = dims.customer_rows(customer_feed, bounded=one_task["customer"])
-        products = dims.product_rows(product_feed, bounded=one_task["product"])
-        locations = dims.location_rows(location_feed, bounded=one_task["location"])
+        customers = dims.customer_rows(customer_feed)
+        products = dims.product_rows(product_feed)
+        locations = dims.location_rows(location_feed)
         dates = dims.date_rows(spark, *calendar)
         lines = facts.distinct_lines(read_order_lines(spark, source_dir))
         resolved = facts.resolve_keys(

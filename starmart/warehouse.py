@@ -27,14 +27,14 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from starmart.operators import dimensions as dims
 from starmart.operators import facts
-from starmart.operators.numbering import SINGLE_TASK_ROWS, max_key
+from starmart.operators.numbering import max_key
 from starmart.session import checkpoint_dir
 from starmart.sources.feeds import FRACTION, MONEY, read_feed, read_order_lines
 from starmart.star import BROADCAST_ROW_LIMIT, Star
@@ -138,6 +138,14 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     """A new, unique warehouse folder inside the session's shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
+# The log entry with which a load of all tables begins.
+WHOLE_LOAD = "whole_load"
+
+
+def zoneless(moment: dt.datetime) -> Column:
+    """A literal without a time zone, whatever zone the machine or the session is in."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
 
 @dataclass
 class Warehouse:
@@ -153,7 +161,9 @@ class Warehouse:
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def create(self) -> None:
@@ -210,19 +220,26 @@ class Warehouse:
         record.coalesce(1).write.mode("append").parquet(self.path("_load_log"))
         self._log_cache = None
 
-    def _next_load_id(self, steps: list[str]) -> int:
-        """The number of an unfinished load to resume, else a new number."""
+    def _new_load_id(self) -> int:
+        """A number above those of all loads, whole or incremental."""
         self._log_cache = None
-        log = self._committed()
+        return max((load_id for load_id, _ in self._committed()), default=0) + 1
+
+    def _next_load_id(self, steps: list[str]) -> int:
+        """The number of an unfinished whole load to resume, else a new number.
+
+        A whole load first logs that it has begun, so that an incremental
+        load, which has one step only, is never taken for an unfinished one.
+        """
+        fresh = self._new_load_id()
         done: dict[int, set[str]] = {}
-        for load_id, step in log:
+        for load_id, step in self._committed():
             done.setdefault(load_id, set()).add(step)
-        if not done:
-            return 1
-        last = max(done)
-        if not set(steps) <= done[last]:
-            return last
-        return last + 1
+        begun = [load_id for load_id, found in done.items() if WHOLE_LOAD in found]
+        if begun and not set(steps) <= done[max(begun)] and max(begun) == fresh - 1:
+            return max(begun)
+        self._commit(fresh, WHOLE_LOAD, 0, 0, 0)
+        return fresh
 
     def _done(self, load_id: int, step: str) -> bool:
         return load_id in self._committed_ids(step)
@@ -251,10 +268,9 @@ class Warehouse:
             F.count(F.lit(1)), F.count_if(~dims.all_present(required)), F.max("batch_id")
         ).first()
         rows_in, invalid, high_batch = int(stats[0]), int(stats[1]), stats[2]
-        bounded = rows_in <= SINGLE_TASK_ROWS
         builder = {"dim_customer": dims.customer_rows, "dim_product": dims.product_rows,
                    "dim_location": dims.location_rows}[name]
-        new = self._materialise(builder(feed, existing, bounded))
+        new = self._materialise(builder(feed, existing))
         added = new.count()
         self._write_partition(name, new, load_id)
         self._commit(load_id, name, rows_in, added, invalid, high_batch=high_batch)
@@ -277,9 +293,9 @@ class Warehouse:
         """
         low, high = ingested_range
         if low is not None:
-            order_lines = order_lines.filter(F.col("ingested_at") > F.lit(low))
+            order_lines = order_lines.filter(F.col("ingested_at") > zoneless(low))
         if high is not None:
-            order_lines = order_lines.filter(F.col("ingested_at") <= F.lit(high))
+            order_lines = order_lines.filter(F.col("ingested_at") <= zoneless(high))
         customers = self.stored("dim_customer")
         products = self.stored("dim_product")
         locations = self.stored("dim_location")
@@ -424,9 +440,8 @@ class Warehouse:
         """Load customer batches above the last processed batch (and up to ``up_to_batch``)."""
         self.create()
         log = self.log().filter(F.col("step") == "dim_customer")
-        last = log.agg(F.max("high_batch_id"), F.max("load_id")).first()
-        high, last_id = last[0], last[1] or 0
-        load_id = last_id + 1
+        high = log.agg(F.max("high_batch_id")).first()[0]
+        load_id = self._new_load_id()
         if stop_before_commit:
             existing = self.stored("dim_customer", before=load_id)
             part = feed.filter(F.col("batch_id") > (high if high is not None else -(1 << 62)))
@@ -441,9 +456,8 @@ class Warehouse:
                                  stop_before_commit: bool = False) -> None:
         """Append lines ingested after the stored high-water mark and up to ``cutoff``."""
         log = self.log().filter(F.col("step") == "fact_orders")
-        last = log.agg(F.max("high_ingested_at"), F.max("load_id")).first()
-        high, last_id = last[0], last[1] or 0
-        self.load_facts(order_lines, last_id + 1, (high, cutoff), stop_before_commit)
+        high = log.agg(F.max("high_ingested_at")).first()[0]
+        self.load_facts(order_lines, self._new_load_id(), (high, cutoff), stop_before_commit)
 
     # Synthetic stand-in data ---------------------------------------------
     def load_synthetic(self, source_dir: str, n_orders: int = 20_000, first_order_no: int = 1,

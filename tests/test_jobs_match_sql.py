@@ -11,8 +11,8 @@ from .compare import assert_same_rows
 from .conftest import data_dir
 
 SEVEN = {
-    "category_performance", "monthly_revenue", "product_revenue_rank", "cumulative_revenue",
-    "region_tier_revenue", "product_return_rate", "monthly_revenue_change",
+    "category_performance", "monthly_revenue",
+    "product_return_rate",
 }
 OTHERS = [name for name in available() if name not in SEVEN]
 

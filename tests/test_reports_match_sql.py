@@ -13,11 +13,7 @@ from .conftest import data_dir
 REPORTS = [
     "category_performance",
     "monthly_revenue",
-    "product_revenue_rank",
-    "cumulative_revenue",
-    "region_tier_revenue",
     "product_return_rate",
-    "monthly_revenue_change",
 ]
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from starmart import jobs
-from starmart.warehouse import LoadStopped, Warehouse
+from starmart.sources.feeds import read_feed, read_order_lines
+from starmart.warehouse import LoadStopped, Warehouse, zoneless
 
 from .conftest import data_dir
 
@@ -66,3 +69,30 @@ def test_export_rewrites_only_affected_partitions(spark, tmp_path):
     assert [(r["year"], r["month"], r["rows"]) for r in again.collect()] == [(2022, 3, 1)]
     stored = spark.read.parquet(wh.path("exports/fact_monthly"))
     assert stored.count() == fact.count() - one_month.count() + 1
+
+
+def test_whole_load_after_incremental_runs_completes_the_tables(spark, tmp_path, clean):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create()
+    source = data_dir("odd")
+    wh.load_customers_incremental(read_feed(spark, source, "customer_feed"), up_to_batch=3)
+    wh.load(source)
+    wh.load_customers_incremental(read_feed(spark, source, "customer_feed"))
+    wh.append_facts_incremental(read_order_lines(spark, source))
+    wh.load(source)
+    for name in ("dim_customer", "dim_product", "dim_location", "dim_date", "fact_orders"):
+        assert wh.table(name).count() == clean.table(name).count(), name
+
+
+def test_marks_do_not_depend_on_the_machines_time_zone(spark, monkeypatch):
+    import time
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        moment = dt.datetime(2024, 3, 1, 12, 30, 0, 5)
+        found = spark.range(1).select(zoneless(moment).cast("string").alias("m")).first().m
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert found == "2024-03-01 12:30:00.000005"
