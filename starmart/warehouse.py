@@ -312,11 +312,12 @@ class Warehouse:
             broadcast_products=sizes["dim_product"] <= BROADCAST_ROW_LIMIT,
             broadcast_locations=sizes["dim_location"] <= BROADCAST_ROW_LIMIT,
         ))
+        classified = self._materialise(classified)  # derived once, for accepted and rejected lines
         stats = order_lines.agg(F.count(F.lit(1)), F.max("ingested_at")).first()
         rows_read, high_ingested = int(stats[0]), stats[1]
         start = max_key(self.stored("fact_orders", before=load_id), "order_line_id")
         accepted = facts.with_line_ids(facts.accepted_lines(classified), start, rows_read)
-        rejected = self._materialise(facts.rejected_lines(classified))
+        rejected = facts.rejected_lines(classified)
         added = accepted.count()
         n_rejected = rejected.count()
         self._write_partition("fact_quarantine", rejected, load_id)
