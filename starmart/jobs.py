@@ -5,7 +5,8 @@
 ``ship_locations`` as Parquet). Jobs over the star derive it from the feeds
 with the dimension and fact load rules (calendar 2021-01-01 to 2024-12-31)
 and return a lazy DataFrame; jobs that number rows globally materialise the
-sorted rows in the session's checkpoint folder first.
+sorted rows in the session's checkpoint folder first. Jobs over the star alone
+also take a ``Warehouse`` in place of the folder and then read its tables.
 """
 
 from __future__ import annotations
@@ -28,10 +29,13 @@ from starmart.sources.feeds import (
     with_fact_defaults,
 )
 from starmart.star import Star
+from starmart.warehouse import LoadStopped, Warehouse, scratch_root
 
 
-def star(spark: SparkSession, source_dir: str) -> Star:
-    """The star derived from the feeds under ``source_dir``."""
+def star(spark: SparkSession, source_dir: str | Warehouse) -> Star:
+    """The star derived from the feeds under ``source_dir``, or the committed one of a stored warehouse."""
+    if isinstance(source_dir, Warehouse):
+        return source_dir.star()
     return Star.from_feeds(spark, source_dir)
 
 
@@ -465,15 +469,14 @@ def sampled_revenue_estimate(spark: SparkSession, source_dir: str, fraction: flo
 
 # Stored warehouse: loads, restarts, outputs and incremental runs. Each job
 # writes into a new folder inside the session's shared checkpoint folder.
-def _fresh_warehouse(spark: SparkSession, label: str):
-    from starmart.warehouse import Warehouse, scratch_root
-
+def _fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, scratch_root(spark, label))
 
 
-def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the tables, load the four dimensions and then the facts; report per table."""
-    return _fresh_warehouse(spark, "warehouse").load(source_dir)
+def warehouse_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Create the tables below ``root`` (default: a new folder), load the dimensions, then the facts; report per table."""
+    warehouse = Warehouse(spark, root) if root else _fresh_warehouse(spark, "warehouse")
+    return warehouse.load(source_dir)
 
 
 def warehouse_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -482,8 +485,6 @@ def warehouse_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns the stored row count of each table after the final run, which
     equals that of one uninterrupted load.
     """
-    from starmart.warehouse import LoadStopped
-
     wh = _fresh_warehouse(spark, "warehouse-restart")
     for stop in ({"stop_after": "dim_location"}, {"stop_inside_facts": True}):
         try:
@@ -518,8 +519,6 @@ def fact_monthly_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_dim_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load customer batches in increments, one stopped and repeated; return dim_customer."""
-    from starmart.warehouse import LoadStopped
-
     feed = read_feed(spark, source_dir, "customer_feed")
     wh = _fresh_warehouse(spark, "customer-incremental")
     batches = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
@@ -537,8 +536,6 @@ def customer_dim_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_append_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append order lines in ingestion windows, one stopped and repeated; return fact_orders."""
-    from starmart.warehouse import LoadStopped
-
     wh = _fresh_warehouse(spark, "fact-incremental")
     try:
         wh.load(source_dir, stop_after="dim_date")
@@ -593,7 +590,7 @@ def _fact_stream(spark: SparkSession, source_dir: str, label: str):
 
     tables = StreamTables(spark, stream_root(spark, label))
     writer = FactStreamWriter(tables, fixed_dimensions(star(spark, source_dir)))
-    run_stream(order_line_stream(spark, feed_path(source_dir, "order_lines")), writer, tables)
+    run_stream(order_line_stream(spark, feed_path(spark, source_dir, "order_lines")), writer, tables)
     return writer
 
 
@@ -616,7 +613,7 @@ def _dedup_stream(spark: SparkSession, source_dir: str, label: str):
 
     tables = StreamTables(spark, stream_root(spark, label))
     writer = DedupStreamWriter(tables)
-    run_stream(order_line_stream(spark, feed_path(source_dir, "order_lines")), writer, tables)
+    run_stream(order_line_stream(spark, feed_path(spark, source_dir, "order_lines")), writer, tables)
     return writer
 
 

@@ -27,8 +27,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; that is
     always used when present. Only when nothing is configured does this fall
-    back to a ``_checkpoints`` folder inside the session's warehouse folder,
-    which on a cluster is shared storage as well.
+    back to a ``_checkpoints`` folder inside the session's warehouse folder.
+    On a cluster that must be shared storage; a local one is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -7,9 +7,9 @@ Parquet scans prune to the columns a plan actually uses.
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,19 +92,29 @@ CURRENT = "order_lines"
 LEGACY = "order_lines_legacy"
 
 
-def feed_path(source_dir: str, name: str) -> str:
+def located_feed(spark: SparkSession, source_dir: str, name: str) -> tuple[str, DataFrame]:
+    """Path and rows of feed ``name``: ``<name>.parquet`` under ``source_dir``, else the folder ``<name>``.
+
+    Spark looks for the path, so any file system that it can read will do.
+    """
+    reader = spark.read.schema(FEED_SCHEMAS[name])
+    folder = f"{source_dir.rstrip('/')}/{name}"
+    try:
+        return f"{folder}.parquet", reader.parquet(f"{folder}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return folder, reader.parquet(folder)
+
+
+def feed_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Location of feed ``name`` under ``source_dir`` (a file or a folder of parts)."""
-    base = source_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    return located_feed(spark, source_dir, name)[0]
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw feed with its fixed schema."""
-    schema = FEED_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(feed_path(source_dir, name))
+    return located_feed(spark, source_dir, name)[1]
 
 
 def with_fact_defaults(legacy: DataFrame) -> DataFrame:

@@ -200,6 +200,11 @@ class Warehouse:
         """The committed contents of a star table, with its public columns."""
         return self.stored(name)
 
+    def create_views(self, prefix: str = "") -> None:
+        """Temporary views of the tables' committed rows, so that SQL can name them (``prefix`` + table name)."""
+        for name in SCHEMAS:
+            self.table(name).createOrReplaceTempView(prefix + name)
+
     def _write_partition(self, name: str, rows: DataFrame, load_id: int) -> None:
         out = rows.withColumn("load_id", F.lit(load_id).cast(T.IntegerType()))
         out = out.select(*SCHEMAS[name].fieldNames())

@@ -51,6 +51,37 @@ def test_report_rows_match_reports_over_the_derived_star(spark, clean):
         assert out[name] == fn(derived).count(), name
 
 
+STAR_JOBS = [
+    jobs.category_performance, jobs.monthly_revenue, jobs.product_revenue_rank, jobs.cumulative_revenue,
+    jobs.region_tier_revenue, jobs.product_return_rate, jobs.monthly_revenue_change, jobs.quarterly_revenue,
+    jobs.customer_lifetime_value, jobs.rfm_scores, jobs.region_revenue, jobs.order_summary, jobs.unsold_products,
+]
+
+
+@pytest.mark.parametrize("job", STAR_JOBS, ids=lambda job: job.__name__)
+def test_jobs_read_a_stored_warehouse(spark, clean, job):
+    stored, derived = job(spark, clean), job(spark, data_dir("odd"))
+    assert sorted(map(str, stored.collect())) == sorted(map(str, derived.collect()))
+
+
+def test_sql_names_the_committed_tables(spark, tmp_path, clean):
+    clean.create_views("shop_")
+    found = spark.sql("SELECT count(*) AS n FROM shop_fact_orders JOIN shop_dim_product USING (product_key)").first().n
+    assert found == clean.table("fact_orders").count() > 0
+    stopped = Warehouse(spark, str(tmp_path))
+    with pytest.raises(LoadStopped):
+        stopped.load(data_dir("odd"), stop_inside_facts=True)
+    stopped.create_views("stopped_")
+    assert spark.table("stopped_fact_orders").count() == 0
+    assert spark.table("stopped_dim_product").count() == clean.table("dim_product").count()
+
+
+def test_feeds_may_be_folders_behind_a_scheme(spark, tmp_path):
+    feed = read_feed(spark, data_dir("odd"), "ship_locations")
+    feed.write.parquet(str(tmp_path / "ship_locations"))
+    assert read_feed(spark, f"file://{tmp_path}", "ship_locations").count() == feed.count()
+
+
 def test_incremental_runs_equal_one_load(spark):
     source = data_dir("odd")
     assert rows(jobs.customer_dim_incremental(spark, source)) == rows(jobs.customer_dim_load(spark, source))
