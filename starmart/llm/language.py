@@ -218,8 +218,16 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 2000, id_col: s
     labelled = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language).checkpoint()
+    # A share of each language a little above the bound is drawn first, so that only the sample is sorted.
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(1 << 53)
+    sizes = labelled.groupBy(F.col("lang").alias("sized")).agg(F.count("*").alias("documents"))
+    sample = (
+        labelled.withColumn("drawn", drawn)
+        .join(F.broadcast(sizes), F.col("lang") == F.col("sized"))  # one row for each language
+        .where(F.col("drawn") * F.col("documents") < 1.5 * docs_per_language + 100)
+    )
+    order = Window.partitionBy("lang").orderBy("drawn", "doc_id")
+    chosen = sample.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language).checkpoint()
     listed = (
         chosen.where("place % 5 != 0")
         .select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
