@@ -3,8 +3,7 @@
 Each language has a model of the characters of its words. The languages'
 n-grams share sorted hash arrays, so one lookup serves all of them. A text
 gets the language with the lowest cross-entropy per character. It is rejected
-when even that is beyond what the language's own texts show and no lower than
-texts of other languages have.
+when even that is beyond what texts of known languages show under their own.
 """
 
 from __future__ import annotations
@@ -42,9 +41,8 @@ class Level(NamedTuple):
 class LanguageModel(NamedTuple):
     """``levels`` from the longest n-grams to single characters, and what calibrates the rejection.
 
-    ``usual`` is the cross-entropy of a language's own texts, ``limit`` how
-    far they deviate from it, and ``foreign`` the cross-entropy that texts of
-    other languages have under this one.
+    ``usual`` is the cross-entropy of a language's own texts, and ``limit``
+    how far a text may deviate from it.
     """
 
     languages: list[str]
@@ -52,7 +50,6 @@ class LanguageModel(NamedTuple):
     log_unseen: float
     usual: np.ndarray
     limit: np.ndarray
-    foreign: np.ndarray
 
 
 def gram_hashes(listed: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -161,8 +158,7 @@ def judged(texts: list[str], model: LanguageModel) -> tuple[list[str], np.ndarra
     lowest = entropy[np.arange(n), best]
     evidence = np.minimum(chars, 100)[:, None]
     score = np.where(chars > 0, 1 / np.exp(np.maximum((lowest[:, None] - entropy) * evidence, -700)).sum(axis=1), 0.0)
-    usual = (lowest - model.usual[best]) * np.sqrt(chars) <= model.limit[best]
-    accepted = (chars > 0) & (usual | (lowest < model.foreign[best]))
+    accepted = (chars > 0) & ((lowest - model.usual[best]) * np.sqrt(chars) <= model.limit[best])
     return [model.languages[b] if c else UNKNOWN for b, c in zip(best, chars, strict=True)], score, lowest, accepted
 
 
@@ -235,13 +231,12 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 2000, id_col: s
     )
     languages = sorted(listed["lang"].unique())
     if not languages:
-        return LanguageModel([], [], 0.0, *[np.zeros(0)] * 3)
+        return LanguageModel([], [], 0.0, *[np.zeros(0)] * 2)
     alphabet = 2 * len(set("".join(listed["word"])))  # as many characters again may be unseen
     own = [listed[listed["lang"] == lang] for lang in languages]
     levels = merged_levels([kneser_ney(x["word"].tolist(), x["count"].to_numpy(), alphabet) for x in own])
     n = len(languages)
-    infinite = np.full(n, np.inf)
-    model = LanguageModel(languages, levels, -float(np.log(alphabet)), np.zeros(n), infinite, infinite.copy())
+    model = LanguageModel(languages, levels, -float(np.log(alphabet)), np.zeros(n), np.full(n, np.inf))
 
     def entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,15 +247,17 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 2000, id_col: s
 
     held = chosen.where("place % 5 = 0").select("text", "lang").mapInArrow(entropies, "lang string, entropy array<double>, chars long")
     held = held.where("chars > 0").toPandas()
+    nearest = np.array([languages[np.argmin(e)] for e in held["entropy"]], object)
+    deviations = []
     for i, lang in enumerate(languages):
-        under = np.array([e[i] for e in held["entropy"]])
-        own = (held["lang"] == lang).to_numpy()
-        if own.any():
-            chars = held["chars"].to_numpy()[own]
-            model.usual[i] = np.average(under[own], weights=chars)
-            model.limit[i] = TOLERANCE * max(1.0, ((under[own] - model.usual[i]) * np.sqrt(chars)).max())
-        if not own.all():
-            model.foreign[i] = np.median(under[~own])
+        own = held[(held["lang"] == lang) & (nearest == lang)]  # a wrong label says nothing about the language
+        if len(own):
+            under, chars = np.array([e[i] for e in own["entropy"]]), own["chars"].to_numpy()
+            model.usual[i] = np.average(under, weights=chars)
+            model.limit[i] = 0
+            deviations.append(((under - model.usual[i]) * np.sqrt(chars)).max())
+    if deviations:  # taken together, as a single language's sample may lack the rarer kinds of text
+        model.limit[model.limit == 0] = TOLERANCE * max(1.0, *deviations)
     return model
 
 

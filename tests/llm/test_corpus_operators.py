@@ -197,6 +197,19 @@ def test_languages_are_told_apart(spark, empty):
     assert {r.lang_pred for r in unknown} == {"und"}
 
 
+def test_unknown_language_of_the_same_script_is_rejected(spark):
+    rng = random.Random(5)
+    alphabets = {"ab": "aaabbcde", "uv": "uuvwxeaz", "mixed": "aabbcdezz"}
+    rows = [(i, sentence(rng, 60, alphabets[k]), k) for i, k in enumerate(["ab", "uv", "mixed"] * 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    # One label in twenty is wrong on purpose.
+    wrong = F.when(F.col("doc_id") % 20 != 0, F.col("lang")).when(F.col("lang") == "ab", "uv").otherwise("ab")
+    model = language.fit_language_model(docs.where("lang != 'mixed'").withColumn("lang", wrong))
+    kept = {r["lang"]: r["count"] for r in language.in_known_languages(docs, model).groupBy("lang").count().collect()}
+    assert kept["ab"] == kept["uv"] == 400
+    assert kept.get("mixed", 0) <= 8
+
+
 def test_archives_are_read_back_as_written(spark, scratch_dir):
     large = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 80
     pages = [(1, "http://a/ b", large), (2, None, large), (3, "http://c", large), (4, "", None), (5, "http://e", "x"), (6, "http://f", "x"), (3, "http://c", large)]
