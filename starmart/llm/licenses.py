@@ -33,11 +33,41 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("GPL-1.0", "This work is licensed under the GNU General Public License, version 1"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("GPL-1.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 1, or (at your option) any later version"),
+    ("GPL-2.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version"),
+    ("LGPL-2.0-or-later", "under the terms of the GNU Library General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version"),
+    ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version"),
+    ("LGPL-3.0-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("AGPL-3.0-or-later", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 Unported License"),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
     ("proprietary", "All rights reserved"),
 ]
 
@@ -92,7 +122,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
 
     One row for each document and licence found, with the largest share (0.8
     at least) of a notice's five-word shingles that stand together, and the
-    number of words before the place. A notice of fewer than five words must
+    number of words before the place. Where notices share their wording, only
+    the one that matches most of the place counts. A notice of fewer than five words must
     be a whole sentence or line; its ``first_word`` is null. Texts that are
     null, empty or without notices give no row, rows that repeat an id are
     one document, and other columns are ignored.
@@ -103,9 +134,12 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
     longest = max([len(r.shingles) for r in catalogue], default=0)
 
     # Notices' windows start at every shingle, so a text's windows meet them however they are aligned.
+    other = known.select(F.col("notice").alias("rival"), F.col("shingles").alias("rival_shingles"))
+    rivals = known.join(other, (F.col("notice") != F.col("rival")) & F.arrays_overlap("shingles", "rival_shingles"), "left")
+    known = rivals.groupBy("notice", "license", "shingles").agg(F.collect_list("rival_shingles").alias("rivals"))  # pairs of notices
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("shingles") - WINDOW, F.lit(0))))
-    windows = known.where(F.size("shingles") > 0).select("notice", "license", "shingles", starts.alias("at"))
-    bands = windows.select("notice", "license", "shingles", F.posexplode(band_values(F.col("shingles"), F.col("at"))).alias("band", "value")).distinct()
+    windows = known.where(F.size("shingles") > 0).select("notice", "license", "shingles", "rivals", starts.alias("at"))
+    bands = windows.select("notice", "license", "shingles", "rivals", F.posexplode(band_values(F.col("shingles"), F.col("at"))).alias("band", "value")).distinct()
     wanted = [set() for _ in range(BANDS)]
     for row in bands.select("band", "value").collect():  # bands times the notices' words
         wanted[row.band].add(row.value)
@@ -128,9 +162,18 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
 
     found = own.select("doc_id", F.explode(once(shingles(F.col("text")), candidates)).alias("c"))
     near = found.select("doc_id", "c.at", "c.region", F.posexplode("c.values").alias("band", "value"))
-    retrieved = near.join(F.broadcast(bands), ["band", "value"]).select("doc_id", "at", "region", "license", "shingles")
-    share = F.size(F.array_intersect("shingles", "region")) / F.size(F.array_distinct("shingles"))
-    verified = retrieved.select("doc_id", "license", share.alias("containment"), F.col("at").alias("first_word")).where(F.col("containment") >= LEAST_CONTAINMENT)
+    retrieved = near.join(F.broadcast(bands), ["band", "value"]).select("doc_id", "at", "region", "license", "shingles", "rivals")
+    matched = retrieved.withColumn("matched", F.array_intersect("shingles", "region")).withColumn(
+        "containment", F.size("matched") / F.size(F.array_distinct("shingles"))
+    ).where(F.col("containment") >= LEAST_CONTAINMENT)
+
+    def explains_more(rival: Column) -> Column:
+        """Whether a rival matches all that the notice does and more, or the same with a larger share."""
+        found, size = F.size(F.array_intersect(rival, "region")), F.size(F.array_distinct(rival))
+        better = (found > F.size("matched")) | (size < F.size(F.array_distinct("shingles")))
+        return (found / size >= LEAST_CONTAINMENT) & better & (F.size(F.array_except("matched", rival)) == 0)
+
+    verified = matched.where(~F.exists("rivals", explains_more)).select("doc_id", "license", "containment", F.col("at").alias("first_word"))
 
     most = max([len(s) for s in short], default=0) + 20  # signs and spaces between the words
     sentences = F.filter(F.split("text", r"[\n.!?;]+"), lambda s: (F.length(s) <= most) & (F.length(s) > 0))

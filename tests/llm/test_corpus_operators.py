@@ -230,13 +230,20 @@ def test_licence_notices_are_found_in_place(spark):
     for i, (name, notice) in enumerate(licenses.NOTICES * 3):
         rows.append((i, f"{sentence(rng, i * 7)}.\n{notice.upper() if i % 2 else notice}.\n{sentence(rng, 50)}"))
         want.add((i, name))
-    rows += [(100, None), (101, ""), (102, "all rights of the reserved seats"), (103, sentence(rng, 3000)), (104, "All rights reserved"), rows[0]]
+    rows += [(900, None), (901, ""), (902, "all rights of the reserved seats"), (903, sentence(rng, 3000)), (904, "All rights reserved"), rows[0]]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license) for r in found} >= want | {(104, "proprietary")}
-    assert not {r.doc_id for r in found} & {100, 101, 102, 103}
+    assert {(r.doc_id, r.license) for r in found} >= want | {(904, "proprietary")}
+    assert not {r.doc_id for r in found} & {900, 901, 902, 903}
     assert len(found) == len({(r.doc_id, r.license) for r in found})
 
 
+def test_neighbouring_licences_are_told_apart(spark):
+    rows = [(i, f"Before it. {notice}. After it.") for i, (_, notice) in enumerate(licenses.NOTICES)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)}
+    assert {"GPL-2.0", "GPL-2.0-or-later", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "ISC"} <= {r.license for r in found}
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.exact_duplicates, simhash.near_duplicates, mixing.mix_plan, licenses.scan_licenses,
     lambda d: token_counts.token_counts(d, TOKENIZER), lambda d: packing.pack(d, TOKENIZER),
