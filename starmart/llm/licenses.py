@@ -123,8 +123,8 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
     One row for each document and licence found, with the largest share (0.8
     at least) of a notice's five-word shingles that stand together, and the
     number of words before the place. Where notices share their wording, only
-    the one that matches most of the place counts. A notice of fewer than five words must
-    be a whole sentence or line; its ``first_word`` is null. Texts that are
+    the one that matches most of the place counts. A notice of fewer than five words is
+    found wherever its words follow each other. Texts that are
     null, empty or without notices give no row, rows that repeat an id are
     one document, and other columns are ignored.
     """
@@ -175,12 +175,18 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
 
     verified = matched.where(~F.exists("rivals", explains_more)).select("doc_id", "license", "containment", F.col("at").alias("first_word"))
 
-    most = max([len(s) for s in short], default=0) + 20  # signs and spaces between the words
-    sentences = F.filter(F.split("text", r"[\n.!?;]+"), lambda s: (F.length(s) <= most) & (F.length(s) > 0))
-    bare = F.transform(sentences, lambda s: F.array_join(word_list(s), " "))
-    whole = own.select("doc_id", F.explode(F.array_distinct(F.filter(bare, lambda s: s.isin(*short)))).alias("words"))
-    named = F.coalesce(*[F.when(F.col("words") == w, F.lit(name)) for w, name in short.items()], F.lit(None).cast("string"))
-    lines = whole.select("doc_id", named.alias("license"), F.lit(1.0).alias("containment"), F.lit(None).cast("int").alias("first_word"))
+    def runs(plain: Column) -> Column:
+        """The short notices whose words follow each other in a text of words between single spaces."""
+        none = F.lit(None).cast("struct<license:string,first_word:int>")
+        return F.array(none, *[
+            F.when(F.contains(plain, F.lit(f" {words} ")), F.struct(
+                F.lit(name).alias("license"), (F.size(F.split(F.substring_index(plain, f" {words} ", 1), " ")) - 1).alias("first_word"),
+            )) for words, name in short.items()
+        ])
+
+    plain = F.concat(F.lit(" "), F.array_join(word_list(F.col("text")), " "), F.lit(" "))
+    brief = own.select("doc_id", F.explode(F.filter(once(plain, runs), lambda r: r.isNotNull())).alias("r"))
+    lines = brief.select("doc_id", "r.license", F.lit(1.0).alias("containment"), "r.first_word")
     return verified.union(lines).groupBy("doc_id", "license").agg(
         F.max("containment").alias("containment"), F.min("first_word").alias("first_word")
     )

@@ -237,6 +237,12 @@ def test_licence_notices_are_found_in_place(spark):
     assert len(found) == len({(r.doc_id, r.license) for r in found})
 
 
+def test_short_notices_are_found_within_sentences(spark):
+    texts = ["Copyright 2024 Acme Ltd, all rights reserved.", "All rights reserved worldwide", "small rights reserved", "All rights\nreserved"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.first_word) for r in found} == {(0, "proprietary", 4), (1, "proprietary", 0), (3, "proprietary", 0)}
+
+
 def test_neighbouring_licences_are_told_apart(spark):
     rows = [(i, f"Before it. {notice}. After it.") for i, (_, notice) in enumerate(licenses.NOTICES)]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
