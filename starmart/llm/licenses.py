@@ -96,9 +96,9 @@ def shingles(text: Column) -> Column:
 
 
 def masks() -> list[int]:
-    """One mask for each band: exclusive or with it reorders the hashes."""
+    """One signed 64-bit mask for each band: exclusive or with it reorders the hashes."""
     draw = random.Random(3)
-    return [draw.getrandbits(63) for _ in range(BANDS)]
+    return [draw.getrandbits(64) - (1 << 63) for _ in range(BANDS)]
 
 
 def smallest(hashes: Column, at: Column, mask: int) -> Column:

@@ -243,6 +243,14 @@ def test_short_notices_are_found_within_sentences(spark):
     assert {(r.doc_id, r.license, r.first_word) for r in found} == {(0, "proprietary", 4), (1, "proprietary", 0), (3, "proprietary", 0)}
 
 
+def test_notices_of_one_shingle_are_found_between_any_neighbours(spark):
+    rng = random.Random(6)
+    notices = [(f"n{i}", " ".join(f"w{rng.getrandbits(40)}" for _ in range(5))) for i in range(60)]
+    rows = [(i, f"{sentence(rng, 20)} {notice} {sentence(rng, 20)}") for i, (_, notice) in enumerate(notices)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert len({r.doc_id for r in found}) == 60
+
+
 def test_neighbouring_licences_are_told_apart(spark):
     rows = [(i, f"Before it. {notice}. After it.") for i, (_, notice) in enumerate(licenses.NOTICES)]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
