@@ -1,8 +1,9 @@
 """Corpus jobs by name: each takes ``(spark, source_dir)`` and runs an operator over a whole table.
 
 ``source_dir`` holds the tables as Parquet: ``documents`` (doc_id, text, lang,
-source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding).
+source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html),
+``embeddings`` (vec_id, embedding), ``benchmark`` (item_id, text) and
+``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import exact_dedup, language, licenses, mixing, nearest, packing, simhash, token_counts, toxicity, warc
+from starmart.llm import exact_dedup, language, licenses, minhash, mixing, nearest, packing, ranked_search, simhash, token_counts, toxicity, warc
 from starmart.session import checkpoint_dir
 
 
@@ -81,3 +82,13 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.scan_licenses(table(spark, source_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by their terms."""
+    return ranked_search.ranked_documents(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), k=50)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their three-word shingles, and the one of each that stays."""
+    return minhash.similar_texts(table(spark, source_dir, "documents"), percent=85, shingle_words=3)
