@@ -27,17 +27,17 @@ def customer_batch(spark, rows):
 def test_first_valid_row_wins_and_reloads_change_nothing(spark):
     first = customer_batch(spark, [("C1", "One", "Gold", 1, 1), ("C2", "Two", "Silver", 1, 2),
                                    ("C3", None, "Gold", 1, 3)])
-    dim = dims.customer_rows(first, bounded=True).cache()
+    dim = dims.customer_rows(first).cache()
     assert sorted((r.customer_key, r.customer_id) for r in dim.collect()) == [(1, "C1"), (2, "C2")]
     later = customer_batch(spark, [("C1", "One", "Bronze", 2, 1), ("C4", "Four", "Gold", 2, 2),
                                    ("C3", "Three", None, 2, 3), ("C4", "Four", "Gold", 2, 2),
                                    ("c1", "Lower", "Gold", 2, 4)])
-    new = dims.customer_rows(later, existing=dim, bounded=True)
+    new = dims.customer_rows(later, existing=dim)
     got = sorted((r.customer_key, r.customer_id, r.loyalty_tier) for r in new.collect())
     # C1 keeps its first row; C3 arrives valid later; IDs compare exactly, so c1 is new.
     assert got == [(3, "C4", "Gold"), (4, "C3", None), (5, "c1", "Gold")]
     both = dim.unionByName(new)
-    again = dims.customer_rows(first.unionByName(later), existing=both, bounded=True)
+    again = dims.customer_rows(first.unionByName(later), existing=both)
     assert again.count() == 0
 
 
