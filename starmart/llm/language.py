@@ -25,6 +25,9 @@ UNKNOWN = "und"
 # A text is rejected beyond this many times the largest deviation seen among the calibration texts.
 TOLERANCE = 1.5
 
+# A language's tables for n-grams of one length: hashes with probabilities, and contexts with back-off weights.
+TABLE_TYPES = {"grams": np.uint64, "p": np.float64, "contexts": np.uint64, "backoff": np.float64}
+
 # Odd factors of the characters' places in an n-gram's hash.
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, ORDER, np.uint64) | np.uint64(1)
 
@@ -204,12 +207,32 @@ def in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.mapInArrow(kept, docs.schema)
 
 
-def fit_language_model(docs: DataFrame, docs_per_language: int = 2000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit a model to at most ``docs_per_language`` documents of each language, chosen by a hash of their ids.
+def learned_tables(listed: DataFrame, alphabet: int) -> dict[str, list[tuple[np.ndarray, ...]]]:
+    """Each language's tables of n-grams, fitted by one task a language to its words (``lang``, ``word``, ``count``)."""
+
+    def learn(own: pa.Table) -> pa.Table:
+        tables = kneser_ney(own["word"].to_pylist(), own["count"].to_numpy(), alphabet)
+        columns = {name: [t[i].tobytes() for t in tables] for i, name in enumerate(TABLE_TYPES)}
+        return pa.table({"lang": [own["lang"][0].as_py()] * ORDER, "level": list(range(ORDER)), **columns})
+
+    schema = "lang string, level long, " + ", ".join(f"{name} binary" for name in TABLE_TYPES)
+    found: dict[str, list[tuple[np.ndarray, ...]]] = {}
+    for row in sorted(listed.groupBy("lang").applyInArrow(learn, schema).collect(), key=lambda r: (r.lang, r.level)):
+        found.setdefault(row.lang, []).append(tuple(np.frombuffer(row[name], kind) for name, kind in TABLE_TYPES.items()))
+    return found
 
-    A fifth of them calibrates the rejection and isn't learned from. Rows
-    without a language or text are left out; without any others the model
-    knows no language and judges every text as ``und``.
+
+def fit_language_model(
+    docs: DataFrame, docs_per_language: int = 2000, chars_per_language: int = 10_000_000,
+    id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+) -> LanguageModel:
+    """Fit a model to a sample of each language's documents, chosen by a hash of their ids.
+
+    The sample ends at ``docs_per_language`` documents or with the one that
+    reaches ``chars_per_language`` characters. A fifth of it calibrates the
+    rejection and isn't learned from. Rows without a language or text are left
+    out; without any others the model knows no language and judges every text
+    as ``und``. The driver gets finished tables of n-grams, never the words.
     """
     labelled = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
@@ -223,18 +246,22 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 2000, id_col: s
         .where(F.col("drawn") * F.col("documents") < 1.5 * docs_per_language + 100)
     )
     order = Window.partitionBy("lang").orderBy("drawn", "doc_id")
-    chosen = sample.withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language).checkpoint()
+    earlier = F.coalesce(F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = (
+        sample.withColumns({"place": F.row_number().over(order), "earlier": earlier})
+        .where((F.col("place") <= docs_per_language) & (F.col("earlier") < chars_per_language)).checkpoint()
+    )
     listed = (
         chosen.where("place % 5 != 0")
         .select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
-        .where("word != ''").groupBy("lang", "word").count().toPandas()
+        .where("word != ''").groupBy("lang", "word").count().checkpoint()
     )
-    languages = sorted(listed["lang"].unique())
-    if not languages:
+    characters = listed.select(F.explode(F.split("word", ""))).distinct().count()
+    alphabet = 2 * characters  # as many characters again may be unseen
+    tables = learned_tables(listed, alphabet) if characters else {}
+    if not tables:
         return LanguageModel([], [], 0.0, *[np.zeros(0)] * 2)
-    alphabet = 2 * len(set("".join(listed["word"])))  # as many characters again may be unseen
-    own = [listed[listed["lang"] == lang] for lang in languages]
-    levels = merged_levels([kneser_ney(x["word"].tolist(), x["count"].to_numpy(), alphabet) for x in own])
+    languages, levels = list(tables), merged_levels(list(tables.values()))
     n = len(languages)
     model = LanguageModel(languages, levels, -float(np.log(alphabet)), np.zeros(n), np.full(n, np.inf))
 
