@@ -111,10 +111,45 @@ def test_mix_reaches_targets_with_whole_documents(docs, rows):
     for group in sources.values():
         assert sum(r.size for r in group) == group[0].source_size
         assert group[0].target <= 3 * group[0].source_size + 1e-6
-        assert 0 <= group[0].target - sum(r.taken for r in group) + 1e-6 < max(r.size for r in group) + 1
     assert sorted(map(tuple, mixing.mix_plan(docs.repartition(5)).collect()), key=str) == sorted(map(tuple, found), key=str)
 
 
+def shared_words(sizes: dict, weights=(1, 2, 3), most: int = 3) -> dict:
+    """Targets found by filling all sources at the same pace until the words are used up."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    low, high = 0.0, 1e12
+    for _ in range(200):
+        pace = (low + high) / 2
+        filled = sum(min(most * sizes[s], pace * weight[s]) for s in sizes)
+        low, high = (pace, high) if filled < sum(sizes.values()) else (low, pace)
+    return {s: min(most * sizes[s], low * weight[s]) for s in sizes}
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_sources_come_nearest_to_independent_targets(spark, seed):
+    rng = random.Random(seed)
+    counts = {None: 10, "": 12, "b": 300, "a": 9, "é": 700, "z": 1, "none": 3}
+    lengths = [(s, 0 if s == "none" else rng.choice([3, 10, 30, 100, 900])) for s, n in counts.items() for _ in range(n)]
+    rows = [(i, " ".join(["w"] * n), s) for i, (s, n) in enumerate(lengths)]
+    found = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), seed).collect()
+    sizes = defaultdict(int)
+    for source, n in lengths:
+        sizes[source] += n
+    for source, target in shared_words(sizes).items():
+        own = [r for r in found if r.source == source]
+        assert abs(own[0].target - target) < 1e-3
+        left = [r.size for r in own if r.size and r.copies <= target // sizes[source]]
+        assert abs(sum(r.taken for r in own) - target) <= min(left, default=0) / 2 + 1e-3
+        assert max(r.copies for r in own) <= 3
+
+
+def test_longer_documents_are_drawn_more_often(spark):
+    rows = [(i, "w " * (10 if i % 2 else 40), "ab"[i % 1000 >= 500]) for i in range(4000)]
+    found = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    shares = {n: np.mean([r.copies for r in found if r.size == n and r.source == "a"]) for n in (10, 40)}
+    assert shares[40] > 2 * shares[10] > 0
+
+
 def test_packing_is_an_exact_round_trip(docs, rows):
     from tokenizers import Tokenizer
 
