@@ -92,7 +92,8 @@ def fit_toxicity_model(
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("labelled_id")).agg(F.max(label_col).alias("label"))
     spread = F.shiftrightunsigned(F.xxhash64("labelled_id"), 33) / float(1 << 31)
     chosen = known.where(spread < max_documents / max(1, known.count()))
-    examples = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled_id"))  # bounded by max_documents
+    own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    examples = own.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))  # bounded by max_documents
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +115,7 @@ def fit_toxicity_model(
             [pa.array(np.append(model.features, np.int32(-1))), pa.array(np.append(model.weights, model.bias))], names=["feature", "weight"]
         )
 
-    rows = examples.select(F.xxhash64(id_col).alias("id"), F.col("label").cast("int"), F.col(text_col)).mapInArrow(
+    rows = examples.select(F.xxhash64("doc_id").alias("id"), F.col("label").cast("int"), "text").mapInArrow(
         featured, "id long, label int, features array<int>"
     )
     ordered = rows.repartition(1).sortWithinPartitions("id").select("label", "features")

@@ -20,19 +20,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_BYTES = 1000
+
+# An archive is read as one value, which must stay below 2 GB.
+RECORDS_PER_FILE = 20_000
 RECORD_END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def revisits(headers: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload another page already holds.
+    """``page_id``, ``digest`` and ``refers_to`` of pages whose payload another page already holds.
 
     ``headers`` has ``page_id``, ``digest`` and ``bytes``. Of equal payloads of
     at least ``least_bytes`` the page with the largest id is the original.
     """
     large = headers.where(F.col("bytes") >= least_bytes)
     originals = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
-    return large.join(originals, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "refers_to").distinct()
+    return large.join(originals, "digest").where(F.col("page_id") < F.col("refers_to")).select("page_id", "digest", "refers_to").distinct()
 
 
 def record_id(page_id: Column) -> Column:
@@ -56,7 +59,7 @@ def warc_record(page_id: Column, url: Column, html: Column, refers_to: Column) -
     return F.concat_ws(
         line, F.lit("WARC/1.1"), header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", record_id(page_id)),
-        header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         header("WARC-Target-URI", F.regexp_replace(url, r"\s", "%20")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(html))),
         header("WARC-Refers-To", record_id(refers_to)),
@@ -76,10 +79,10 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     html = F.coalesce(html_col, F.lit(""))
     own = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("html"))
     headers = own.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("bytes"))
-    again = revisits(headers).withColumnRenamed("page_id", "revisit_id")
-    marked = own.join(again, F.col("page_id") == F.col("revisit_id"), "left")
+    again = revisits(headers).withColumnsRenamed({"page_id": "revisit_id", "digest": "revisit_digest"})
+    marked = own.join(again, (F.col("page_id") == F.col("revisit_id")) & (F.sha1("html") == F.col("revisit_digest")), "left")
     record = warc_record(F.col("page_id"), F.col("url"), F.col("html"), F.col("refers_to"))
-    marked.select(record.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    marked.select(record.alias("value")).write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 def parsed_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import random
@@ -203,7 +204,7 @@ def test_toxic_words_are_learned(spark):
     rng = random.Random(8)
     # "vilk" and "grob" are made-up insults.
     texts = [sentence(rng, 30) + (f" {rng.choice(['vilk', 'Grob!'])} " + sentence(rng, 20) if i % 5 == 0 else "") for i in range(1500)]
-    docs = spark.createDataFrame([*enumerate(texts), (-1, None), (-2, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, 1, 1) for r in [*enumerate(texts), (-1, None), (-2, "")]], "doc_id long, text string, label int, toxic int")
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1000)] + [(5000, 1), (3, None)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity_model(docs, labels)
     found = {r.doc_id: r for r in toxicity.toxicity(docs, model).collect()}
@@ -212,6 +213,7 @@ def test_toxic_words_are_learned(spark):
     assert found[-1].score == found[-2].score < 0.5
     nothing = toxicity.fit_toxicity_model(docs, labels.where("false"))
     assert {r.score for r in toxicity.toxicity(docs, nothing).collect()} == {0.5}
+    assert toxicity.toxicity(docs.where("false"), model).count() == 0
 
 
 def test_languages_are_told_apart(spark, empty):
@@ -259,6 +261,25 @@ def test_archives_are_read_back_as_written(spark, scratch_dir):
     assert sorted(found, key=str) == sorted(want, key=str)
 
 
+def test_archive_dates_are_universal_and_repeated_ids_keep_their_payloads(spark, scratch_dir):
+    large = "<p>a</p>" * 200
+    pages = spark.createDataFrame([(1, "http://a", large), (1, "http://a", "other"), (2, "http://b", large)], "page_id long, url string, html string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        warc.write_archives(pages, f"{scratch_dir}/archives")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    dates = re.findall(r"WARC-Date: (\S+)Z", "\n".join(r.value for r in spark.read.text(f"{scratch_dir}/archives").collect()))
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert len(dates) == 3
+    assert all(abs(now - dt.datetime.fromisoformat(d)) < dt.timedelta(minutes=10) for d in dates)
+    found = {(r.page_id, r.record_type, r.payload) for r in warc.read_archives(spark, f"{scratch_dir}/archives").collect()}
+    assert found == {(1, "revisit", None), (1, "response", "other"), (2, "response", large)}
+    warc.write_archives(pages.where("false"), f"{scratch_dir}/none")
+    assert warc.read_archives(spark, f"{scratch_dir}/none").count() == 0
+
+
 def test_licence_notices_are_found_in_place(spark):
     rng = random.Random(3)
     rows, want = [], set()
