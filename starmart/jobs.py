@@ -16,20 +16,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators.numbering import number_globally
-from starmart.plans import approx, baskets, customers, products, quality, reports, timeline
+from starmart.plans import approx, baskets, customers, order_status, pricing, products, quality, reports, timeline
 from starmart.sources.feeds import (
-    FEED_SCHEMAS,
     feed_path,
     LEGACY,
     ORDER_LINES_SCHEMA,
     read_feed,
     read_order_lines,
+    STAR_FEEDS,
     with_fact_defaults,
 )
 from starmart.star import Star
-from starmart.warehouse import LoadStopped, Warehouse, scratch_root
+from starmart.warehouse import STEPS, LoadStopped, Warehouse, scratch_root
 
 
 def star(spark: SparkSession, source_dir: str | Warehouse) -> Star:
@@ -40,8 +41,8 @@ def star(spark: SparkSession, source_dir: str | Warehouse) -> Star:
 
 
 def feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five raw feeds, each read with its fixed schema."""
-    return {name: read_feed(spark, source_dir, name) for name in FEED_SCHEMAS}
+    """The five raw feeds of the star, each read with its fixed schema."""
+    return {name: read_feed(spark, source_dir, name) for name in STAR_FEEDS}
 
 
 # The seven business reports.
@@ -83,7 +84,6 @@ def monthly_revenue_change(spark: SparkSession, source_dir: str) -> DataFrame:
 # Loads: each stores its tables in a new warehouse and returns what is stored.
 def _loaded_dimension(spark: SparkSession, source_dir: str, name: str, feed: str) -> DataFrame:
     warehouse = _fresh_warehouse(spark, name)
-    warehouse.create()
     warehouse.load_dimension(name, read_feed(spark, source_dir, feed), 1)
     return warehouse.table(name)
 
@@ -419,6 +419,29 @@ def region_category_subtotals(spark: SparkSession, source_dir: str) -> DataFrame
     return products.region_category_subtotals(star(spark, source_dir))
 
 
+# Costs, prices and order messages by date.
+def product_margin_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per product and month, each cost applied from the day that its delivery arrived."""
+    return pricing.product_margin_trend(star(spark, source_dir), read_feed(spark, source_dir, "product_feed"))
+
+
+def price_list_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact lines whose price no regular entry of the price list admits: promotions, errors and unlisted products."""
+    return pricing.price_list_audit(star(spark, source_dir), read_feed(spark, source_dir, "price_list"))
+
+
+def order_status_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the order messages into a stored warehouse, then net cancellations and refunds from each order's revenue."""
+    warehouse = _loaded_warehouse(spark, source_dir)
+    warehouse.load_order_status(read_feed(spark, source_dir, "order_status"))
+    return order_status.kept_revenue(warehouse.table("fact_orders"), warehouse.table("order_status"))
+
+
+def place_match_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidates for the place of fact lines without one, whose ship-to text may differ in case or outer spaces."""
+    return products.place_match_repair(star(spark, source_dir))
+
+
 # Baskets.
 def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per order: customer, place and date from its lines, with exact totals."""
@@ -541,7 +564,12 @@ def fact_append_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.load(source_dir, stop_after="dim_date")
     except LoadStopped:
         pass
-    lines = read_order_lines(spark, source_dir)
+    _append_in_windows(wh, read_order_lines(spark, source_dir))
+    return wh.table("fact_orders")
+
+
+def _append_in_windows(wh: Warehouse, lines: DataFrame) -> None:
+    """Append lines in three ingestion windows, the second of which is stopped and repeated."""
     bounds = lines.agg(F.min("ingested_at"), F.max("ingested_at")).first()
     if bounds[0] is not None:
         span = bounds[1] - bounds[0]
@@ -555,7 +583,47 @@ def fact_append_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.append_facts_incremental(lines, second_cut)
         wh.append_facts_incremental(lines, second_cut)
     wh.append_facts_incremental(lines)
-    return wh.table("fact_orders")
+
+
+def quarantine_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load lines as they arrived, then accept those whose customer or product came later; one row for each of them."""
+    warehouse = _fresh_warehouse(spark, "quarantine-replay")
+    known = {}
+    for name, feed, rule in (("customer", "customer_feed", dims.CUSTOMER_REQUIRED), ("product", "product_feed", dims.PRODUCT_REQUIRED)):
+        delivered = read_feed(spark, source_dir, feed)
+        warehouse.load_dimension(f"dim_{name}", delivered, 1)
+        known[name] = dims.valid_rows(delivered, rule).groupBy(f"{name}_id").agg(F.min("received_at").alias("known_at"))
+    warehouse.load_dimension("dim_location", read_feed(spark, source_dir, "ship_locations"), 1)
+    warehouse.load_facts(read_order_lines(spark, source_dir), 1, known=known)
+    return facts.waiting_times(warehouse.release_quarantine(), known["customer"], known["product"])
+
+
+def warehouse_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill a warehouse in several runs, one of them stopped, merge its files and report their numbers."""
+    warehouse = _fresh_warehouse(spark, "compaction")
+    feed = read_feed(spark, source_dir, "customer_feed")
+    batches = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
+    warehouse.create()
+    if batches[0] is not None:
+        warehouse.load_customers_incremental(feed, up_to_batch=batches[0])
+        warehouse.load_customers_incremental(feed, up_to_batch=sum(batches) // 2)
+    try:
+        warehouse.load(source_dir, stop_after="dim_date")
+    except LoadStopped:
+        pass
+    _append_in_windows(warehouse, read_order_lines(spark, source_dir))
+    before = {name: warehouse.data_files(name) for name in STEPS}
+    warehouse.compact()
+    warehouse.remove_leftovers()
+    files = spark.createDataFrame([(name, before[name], warehouse.data_files(name)) for name in STEPS], "name string, files_before long, files_after long")
+    return warehouse.row_counts().join(files, F.col("table_name") == F.col("name")).drop("name")
+
+
+def warehouse_sql_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a warehouse, open it again by its folder, and let SQL read every fact line with its dimensions."""
+    stored = _loaded_warehouse(spark, source_dir)
+    Warehouse.open(spark, stored.root).create_views()
+    return spark.sql("SELECT * FROM star_lines")
 
 
 # Synthetic stand-in orders.
@@ -634,9 +702,7 @@ def stream_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each streamed order line forwarded once, as first ingested."""
-    cols = ["order_id", "line_no", "customer_id", "product_id", "order_date", "quantity",
-            "unit_price", "discount_pct", "is_returned", "ingested_at"]
-    return _dedup_stream(spark, source_dir, "stream-dedup").lines().select(*cols)
+    return _dedup_stream(spark, source_dir, "stream-dedup").lines()
 
 
 def stream_ingest_hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:

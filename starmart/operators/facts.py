@@ -132,6 +132,24 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*cols)
 
 
+def waiting_times(released: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """What lines released from the quarantine waited for, and until when.
+
+    ``customers`` and ``products`` say since when each natural ID is
+    ``known_at``. Returns ``order_id``, ``line_no``, ``quarantined_at``,
+    ``waited_for`` (customer, product or both) and ``released_at``.
+    """
+    since = [
+        known.select(f"{name}_id", F.col("known_at").alias(f"{name}_at")) for name, known in (("customer", customers), ("product", products))
+    ]
+    late = [F.col(f"{name}_at") > F.col("ingested_at") for name in ("customer", "product")]
+    return released.join(since[0], "customer_id").join(since[1], "product_id").select(
+        *LINE_KEY, F.col("ingested_at").alias("quarantined_at"),
+        F.when(late[0] & late[1], "both").when(late[0], "customer").otherwise("product").alias("waited_for"),
+        F.greatest("customer_at", "product_at").alias("released_at"),
+    )
+
+
 def with_line_ids(lines: DataFrame, start: int = 0, rows_bound: int | None = None) -> DataFrame:
     """Number accepted lines ``start + 1, start + 2, ...`` by ``(ingested_at, order_id, line_no)``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.money import money_out, pct_out, ratio_out
+from starmart.operators import facts
 from starmart.operators.numbering import number_globally, running_totals_globally
 from starmart.plans.aggregates import as_long, order_rollup
 from starmart.session import checkpoint_dir
@@ -200,6 +201,34 @@ def region_revenue(star: Star) -> DataFrame:
     )
 
 
+def place_match_repair(star: Star) -> DataFrame:
+    """Fact lines without a place, and the place that their ship-to text means apart from case and outer spaces.
+
+    ``candidates`` counts such places; only a single one gives its
+    ``location_key`` and ``region``. Needs a star derived from feeds, as stored
+    fact lines don't keep the ship-to text.
+    """
+    if star.classified is None:
+        raise ValueError("stored fact lines have no ship-to text")
+    ship_to = ["ship_city", "ship_state", "ship_pincode"]
+    lines = facts.with_line_ids(facts.accepted_lines(star.classified, ship_to), rows_bound=star.line_rows)
+    folded = [F.lower(F.trim(c)) for c in ("city", "state")]
+    places = star.dim_location.groupBy(folded[0].alias("_city"), folded[1].alias("_state"), F.col("pincode").alias("_pincode")).agg(
+        F.count(F.lit(1)).alias("places"), F.min("location_key").alias("_key"), F.min("region").alias("_region")
+    )
+    places = F.broadcast(places) if star.small.get("location") else places
+    found = lines.filter(F.col("location_key").isNull()).join(
+        places,
+        (F.lower(F.trim("ship_city")) == F.col("_city")) & (F.lower(F.trim("ship_state")) == F.col("_state"))
+        & F.col("ship_pincode").eqNullSafe(F.col("_pincode")), "left",
+    )
+    single = F.col("places") == 1
+    return found.select(
+        "order_line_id", *ship_to, as_long(F.coalesce("places", F.lit(0))).alias("candidates"),
+        F.when(single, F.col("_key")).alias("location_key"), F.when(single, F.col("_region")).alias("region"),
+    )
+
+
 def city_rank_in_region(star: Star) -> DataFrame:
     """Ship-to places ranked by net revenue within their region."""
     per = order_rollup(star.lines.filter(F.col("location_key").isNotNull()), ["location_key"],

@@ -79,12 +79,40 @@ SHIP_LOCATIONS_SCHEMA = T.StructType(
     ]
 )
 
+ORDER_STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("refund_amount", MONEY),
+        T.StructField("occurred_at", T.TimestampNTZType()),
+        T.StructField("ingested_at", T.TimestampNTZType()),
+    ]
+)
+
+PRICE_LIST_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("promotion", T.StringType()),
+        T.StructField("min_price", MONEY),
+        T.StructField("max_price", MONEY),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]
+)
+
+# The feeds that the star is made of come first.
+STAR_FEEDS = ["order_lines", "order_lines_legacy", "customer_feed", "product_feed", "ship_locations"]
+
 FEED_SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES_SCHEMA,
     "order_lines_legacy": LEGACY_ORDER_LINES_SCHEMA,
     "customer_feed": CUSTOMER_FEED_SCHEMA,
     "product_feed": PRODUCT_FEED_SCHEMA,
     "ship_locations": SHIP_LOCATIONS_SCHEMA,
+    "order_status": ORDER_STATUS_SCHEMA,
+    "price_list": PRICE_LIST_SCHEMA,
 }
 
 # Source tags carried by order lines so reconciliation can split by feed.

@@ -123,7 +123,9 @@ class Star:
         return facts.rejected_lines(self.classified)
 
     def fact_orders(self, start: int = 0) -> DataFrame:
-        """Stored-form fact rows, with ``order_line_id`` assigned."""
+        """Stored-form fact rows; lines that have no ``order_line_id`` yet get one."""
+        if "order_line_id" in self.lines.columns:
+            return facts.fact_rows(self.lines)
         return facts.fact_rows(facts.with_line_ids(self.lines, start, self.line_rows))
 
     # Joins to dimensions, broadcasting only the ones whose size was bounded.

@@ -2,20 +2,20 @@
 
 Layout under ``root``::
 
-    dim_customer/  dim_product/  dim_location/  dim_date/   partitioned by load_id
-    fact_orders/   fact_quarantine/                         partitioned by load_id
+    dim_customer/  dim_product/  dim_location/  dim_date/   one folder for each written set of rows
+    fact_orders/   fact_quarantine/                         the same
     _load_log/                                              one record per committed step
     reports/<name>/  exports/fact_monthly/year=/month=/     outputs of reports and exports
 
-Every load has a number. Each step of a load (one table) computes its new
-rows only from what earlier loads committed, writes them into the partition
-``load_id=<n>`` with dynamic partition overwrite, and then appends a record
-to ``_load_log``. Readers see only partitions whose step is in the log, so a
-step stopped half-way is invisible, and running it again rewrites the same
-partition with the same rows. A load that stopped resumes under its own
-number and skips the steps already committed; a repeated complete load adds
-no rows, because dimension loads insert only new natural keys and the fact
-load only lines that are neither stored nor quarantined.
+Every step of a load (one table) writes its new rows to a folder of their own
+and then appends a record to ``_load_log``. The record names the folders that
+it adds to the tables and those that it takes out of them, so that all of it
+becomes visible at once. Readers see only folders that the log names: what a
+stopped step wrote never shows, and the step runs again from what the log says.
+A load that stopped resumes under its own number and skips the steps already
+committed; a repeated complete load adds no rows, because dimension loads
+insert only new natural keys and the fact load only lines that are neither
+stored nor quarantined.
 
 All reads and writes go through Spark, so the root may be any shared file
 system the cluster can reach.
@@ -25,39 +25,36 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from starmart.operators import dimensions as dims
 from starmart.operators import facts
+from starmart.operators.dedup import first_rows
 from starmart.operators.numbering import max_key
 from starmart.session import checkpoint_dir
-from starmart.sources.feeds import FRACTION, MONEY, read_feed, read_order_lines
+from starmart.sources.feeds import FRACTION, MONEY, ORDER_LINES_SCHEMA, ORDER_STATUS_SCHEMA, read_feed, read_order_lines
 from starmart.star import BROADCAST_ROW_LIMIT, Star
 
 STEPS = ["dim_customer", "dim_product", "dim_location", "dim_date", "fact_orders"]
 
-LOAD_ID = T.StructField("load_id", T.IntegerType())
-
 SCHEMAS: dict[str, T.StructType] = {
     "dim_customer": T.StructType(
         [T.StructField("customer_key", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in dims.CUSTOMER_COLUMNS[1:]]
-        + [LOAD_ID]
     ),
     "dim_product": T.StructType(
         [T.StructField("product_key", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in dims.PRODUCT_COLUMNS[1:-1]]
-        + [T.StructField("unit_cost", MONEY), LOAD_ID]
+        + [T.StructField("unit_cost", MONEY)]
     ),
     "dim_location": T.StructType(
         [T.StructField("location_key", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in dims.LOCATION_COLUMNS[1:]]
-        + [LOAD_ID]
     ),
     "dim_date": T.StructType(
         [
@@ -70,7 +67,6 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("day_of_month", T.IntegerType()),
             T.StructField("day_name", T.StringType()),
             T.StructField("is_weekend", T.IntegerType()),
-            LOAD_ID,
         ]
     ),
     "fact_orders": T.StructType(
@@ -92,19 +88,15 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("line_no", T.IntegerType()),
             T.StructField("ingested_at", T.TimestampNTZType()),
             T.StructField("source", T.StringType()),
-            LOAD_ID,
         ]
     ),
+    # Whole lines, so that they can be accepted later without their feed.
     "fact_quarantine": T.StructType(
-        [
-            T.StructField("order_id", T.StringType()),
-            T.StructField("line_no", T.IntegerType()),
-            T.StructField("ingested_at", T.TimestampNTZType()),
-            T.StructField("reason", T.StringType()),
-            T.StructField("source", T.StringType()),
-            LOAD_ID,
-        ]
+        [*ORDER_LINES_SCHEMA.fields, T.StructField("source", T.StringType()), T.StructField("reason", T.StringType())]
     ),
+    # Messages about orders, and those whose order has no fact line yet.
+    "order_status": ORDER_STATUS_SCHEMA,
+    "order_status_aside": ORDER_STATUS_SCHEMA,
 }
 
 LOG_SCHEMA = T.StructType(
@@ -117,6 +109,9 @@ LOG_SCHEMA = T.StructType(
         T.StructField("high_batch_id", T.LongType()),
         T.StructField("high_ingested_at", T.TimestampNTZType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        # Folders below the root that the step adds to the tables, and those that it takes out.
+        T.StructField("added", T.ArrayType(T.StringType())),
+        T.StructField("removed", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -127,6 +122,8 @@ PUBLIC_COLUMNS = {
     "dim_date": dims.DATE_COLUMNS,
     "fact_orders": facts.FACT_COLUMNS,
     "fact_quarantine": facts.QUARANTINE_COLUMNS,
+    "order_status": ORDER_STATUS_SCHEMA.fieldNames(),
+    "order_status_aside": ORDER_STATUS_SCHEMA.fieldNames(),
 }
 
 
@@ -138,6 +135,10 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     """A new, unique warehouse folder inside the session's shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
+
+# Compacted tables have a file for each so many rows.
+ROWS_PER_FILE = 5_000_000
+
 # The log entry with which a load of all tables begins.
 WHOLE_LOAD = "whole_load"
 
@@ -151,84 +152,107 @@ def zoneless(moment: dt.datetime) -> Column:
 class Warehouse:
     spark: SparkSession
     root: str
-    # Committed (load_id, step) pairs, read once and refreshed after each commit.
-    _log_cache: list[tuple[int, str]] | None = None
+    # Log records, read once and again after each commit.
+    _records: list[Row] | None = None
+    # Folders that this object wrote, and may remove once no table needs them.
+    _written: set[str] = field(default_factory=set)
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> Warehouse:
+        """The warehouse stored under ``root``; an error if there is none."""
+        warehouse = cls(spark, root)
+        if not warehouse._committed():
+            raise ValueError(f"no stored warehouse: {root}")
+        return warehouse
 
     # Storage -------------------------------------------------------------
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+    def create(self) -> None:
+        """Start the log of a new warehouse, whose tables are empty; an existing one is left alone."""
+        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(self.path("_load_log"))
+
+    def log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path("_load_log"))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
-
-    def create(self) -> None:
-        """Create every missing table; existing tables and rows are left alone."""
-        for name, schema in {**SCHEMAS, "_load_log": LOG_SCHEMA}.items():
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("ignore")
-            if name != "_load_log":
-                writer = writer.partitionBy("load_id")
-            writer.parquet(self.path(name))
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _committed(self) -> list[Row]:
+        """The log's records: a handful for each load."""
+        if self._records is None:
+            self._records = self.log().collect()
+        return self._records
+
+    def _sets(self, name: str) -> list[str]:
+        """Folders that make up table ``name`` now."""
+        gone = {folder for record in self._committed() for folder in record.removed}
+        return sorted(
+            folder for record in self._committed() for folder in record.added if folder.startswith(f"{name}/") and folder not in gone
+        )
 
-    def log(self) -> DataFrame:
-        return self._read("_load_log", LOG_SCHEMA)
-
-    def _committed(self) -> list[tuple[int, str]]:
-        if self._log_cache is None:
-            self._log_cache = [(r[0], r[1]) for r in self.log().select("load_id", "step").distinct().collect()]
-        return self._log_cache
-
-    def _committed_ids(self, step: str, before: int | None = None) -> list[int]:
-        ids = sorted({i for i, s in self._committed() if s == step})
-        return [i for i in ids if before is None or i < before]
-
-    def stored(self, name: str, before: int | None = None, lineage: bool = False) -> DataFrame:
-        """Committed rows of table ``name`` (from loads numbered below ``before``)."""
-        step = "fact_orders" if name == "fact_quarantine" else name
-        ids = self._committed_ids(step, before)
-        df = self._read(name, SCHEMAS[name]).filter(F.col("load_id").isin(ids))
-        if lineage:
-            return df
-        return df.select(*PUBLIC_COLUMNS[name])
+    def stored(self, name: str, lineage: bool = False) -> DataFrame:
+        """Committed rows of table ``name``; with ``lineage`` also the columns that aren't public."""
+        folders = self._sets(name)
+        if folders:
+            df = self.spark.read.schema(SCHEMAS[name]).parquet(*map(self.path, folders))
+        else:
+            df = self.spark.createDataFrame([], SCHEMAS[name])
+        return df if lineage else df.select(*PUBLIC_COLUMNS[name])
 
     def table(self, name: str) -> DataFrame:
         """The committed contents of a star table, with its public columns."""
         return self.stored(name)
 
+    def star_lines(self) -> DataFrame:
+        """Every fact line with its customer, product, calendar day and place; NULL where a place or day is missing."""
+        star = self.star()
+        lines = star.lines.select("order_line_id", "order_id", "date_key", "quantity", "net_revenue", "profit", "is_returned",
+                                  "customer_key", "product_key", "location_key")
+        day = star._dim("date", star.dim_date.select("date_key", "year", "month"))
+        customer = star._dim("customer", star.dim_customer.select("customer_key", "customer_id", "loyalty_tier"))
+        product = star._dim("product", star.dim_product.select("product_key", "product_id", "product_name", "category"))
+        place = star._dim("location", star.dim_location.select("location_key", "city", "state", "region"))
+        joined = lines.join(customer, "customer_key", "left").join(product, "product_key", "left")
+        return joined.join(day, "date_key", "left").join(place, "location_key", "left").select(
+            "order_line_id", "order_id", "date_key", "quantity", "net_revenue", "profit", "is_returned", "customer_id", "loyalty_tier",
+            "product_id", "product_name", "category", "year", "month", "city", "state", "region",
+        )
+
     def create_views(self, prefix: str = "") -> None:
-        """Temporary views of the tables' committed rows, so that SQL can name them (``prefix`` + table name)."""
+        """Temporary views of the tables' committed rows, so that SQL can name them (``prefix`` + table name).
+
+        ``star_lines`` is the fact table with all dimensions joined.
+        """
         for name in SCHEMAS:
             self.table(name).createOrReplaceTempView(prefix + name)
+        self.star_lines().createOrReplaceTempView(f"{prefix}star_lines")
 
-    def _write_partition(self, name: str, rows: DataFrame, load_id: int) -> None:
-        out = rows.withColumn("load_id", F.lit(load_id).cast(T.IntegerType()))
-        out = out.select(*SCHEMAS[name].fieldNames())
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(self.path(name))
-        )
+    def _write(self, name: str, rows: DataFrame) -> str:
+        """Write rows of table ``name`` to a new folder, which no reader sees before a commit names it."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        self._written.add(folder)
+        rows.select(*SCHEMAS[name].fieldNames()).write.parquet(self.path(folder))
+        return folder
 
     def _commit(self, load_id: int, step: str, read: int, added: int, rejected: int,
-                high_batch: int | None = None, high_ingested: dt.datetime | None = None) -> None:
+                high_batch: int | None = None, high_ingested: dt.datetime | None = None,
+                adds: list[str] | None = None, removes: list[str] | None = None) -> None:
         record = self.spark.createDataFrame(
             [(load_id, step, read, added, rejected, high_batch, high_ingested,
-              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), adds or [], removes or [])],
             LOG_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(self.path("_load_log"))
-        self._log_cache = None
+        self._records = None
 
     def _new_load_id(self) -> int:
         """A number above those of all loads, whole or incremental."""
-        self._log_cache = None
-        return max((load_id for load_id, _ in self._committed()), default=0) + 1
+        self._records = None
+        return max((record.load_id for record in self._committed()), default=0) + 1
 
     def _next_load_id(self, steps: list[str]) -> int:
         """The number of an unfinished whole load to resume, else a new number.
@@ -238,8 +262,8 @@ class Warehouse:
         """
         fresh = self._new_load_id()
         done: dict[int, set[str]] = {}
-        for load_id, step in self._committed():
-            done.setdefault(load_id, set()).add(step)
+        for record in self._committed():
+            done.setdefault(record.load_id, set()).add(record.step)
         begun = [load_id for load_id, found in done.items() if WHOLE_LOAD in found]
         if begun and not set(steps) <= done[max(begun)] and max(begun) == fresh - 1:
             return max(begun)
@@ -247,7 +271,7 @@ class Warehouse:
         return fresh
 
     def _done(self, load_id: int, step: str) -> bool:
-        return load_id in self._committed_ids(step)
+        return any((record.load_id, record.step) == (load_id, step) for record in self._committed())
 
     # Steps ---------------------------------------------------------------
     def _materialise(self, df: DataFrame) -> DataFrame:
@@ -266,7 +290,7 @@ class Warehouse:
             feed = feed.filter(F.col("batch_id") > low)
         if high is not None:
             feed = feed.filter(F.col("batch_id") <= high)
-        existing = self.stored(name, before=load_id)
+        existing = self.stored(name)
         required = {"dim_customer": dims.CUSTOMER_REQUIRED, "dim_product": dims.PRODUCT_REQUIRED,
                     "dim_location": dims.LOCATION_REQUIRED}[name]
         stats = feed.agg(
@@ -277,60 +301,148 @@ class Warehouse:
                    "dim_location": dims.location_rows}[name]
         new = self._materialise(builder(feed, existing))
         added = new.count()
-        self._write_partition(name, new, load_id)
-        self._commit(load_id, name, rows_in, added, invalid, high_batch=high_batch)
+        self._commit(load_id, name, rows_in, added, invalid, high_batch=high_batch, adds=[self._write(name, new)] if added else [])
 
     def load_dates(self, load_id: int, calendar=dims.DEFAULT_CALENDAR) -> None:
-        existing = self.stored("dim_date", before=load_id)
+        existing = self.stored("dim_date")
         new = self._materialise(dims.date_rows(self.spark, *calendar, existing))
         days = max((calendar[1] - calendar[0]).days + 1, 0)
         added = new.count()
-        self._write_partition("dim_date", new, load_id)
-        self._commit(load_id, "dim_date", days, added, 0)
+        self._commit(load_id, "dim_date", days, added, 0, adds=[self._write("dim_date", new)] if added else [])
+
+    def _classified(self, lines: DataFrame, known: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Lines with the keys of the stored dimensions and the rule that they break, derived once.
+
+        ``known`` may say since when a customer or product is ``known_at``;
+        a line that was ingested earlier doesn't find it.
+        """
+        small = {name: self.stored(name).count() <= BROADCAST_ROW_LIMIT for name in ("dim_customer", "dim_product", "dim_location")}
+        resolved = facts.resolve_keys(
+            lines, self.stored("dim_customer"), self.stored("dim_product"), self.stored("dim_location"),
+            broadcast_customers=small["dim_customer"], broadcast_products=small["dim_product"],
+            broadcast_locations=small["dim_location"],
+        )
+        for name, since in (known or {}).items():
+            own = since.select(f"{name}_id", F.col("known_at").alias("_known_at"))
+            in_time = F.col("_known_at") <= F.col("ingested_at")
+            resolved = resolved.join(F.broadcast(own) if small[f"dim_{name}"] else own, f"{name}_id", "left").withColumn(
+                f"{name}_key", F.when(in_time, F.col(f"{name}_key"))
+            ).drop("_known_at")
+        return self._materialise(facts.classify(resolved))
 
     def load_facts(self, order_lines: DataFrame, load_id: int,
                    ingested_range: tuple[dt.datetime | None, dt.datetime | None] = (None, None),
-                   stop_before_commit: bool = False) -> None:
+                   stop_before_commit: bool = False, known: dict[str, DataFrame] | None = None) -> None:
         """Append accepted new lines to fact_orders and rejected new lines to the quarantine.
 
         Lines whose ``(order_id, line_no)`` is already stored or quarantined
         by an earlier load are skipped, whatever copy of them arrives now.
+        ``known`` as in ``release_quarantine``.
         """
         low, high = ingested_range
         if low is not None:
             order_lines = order_lines.filter(F.col("ingested_at") > zoneless(low))
         if high is not None:
             order_lines = order_lines.filter(F.col("ingested_at") <= zoneless(high))
-        customers = self.stored("dim_customer")
-        products = self.stored("dim_product")
-        locations = self.stored("dim_location")
-        sizes = {n: self.stored(n).count() for n in ("dim_customer", "dim_product", "dim_location")}
-        distinct = facts.distinct_lines(order_lines)
         seen = (
-            self.stored("fact_orders", before=load_id, lineage=True).select(*facts.LINE_KEY)
-            .unionByName(self.stored("fact_quarantine", before=load_id).select(*facts.LINE_KEY))
+            self.stored("fact_orders", lineage=True).select(*facts.LINE_KEY)
+            .unionByName(self.stored("fact_quarantine").select(*facts.LINE_KEY))
         )
-        fresh = distinct.join(seen, facts.LINE_KEY, "left_anti")
-        classified = facts.classify(facts.resolve_keys(
-            fresh, customers, products, locations,
-            broadcast_customers=sizes["dim_customer"] <= BROADCAST_ROW_LIMIT,
-            broadcast_products=sizes["dim_product"] <= BROADCAST_ROW_LIMIT,
-            broadcast_locations=sizes["dim_location"] <= BROADCAST_ROW_LIMIT,
-        ))
-        classified = self._materialise(classified)  # derived once, for accepted and rejected lines
+        classified = self._classified(facts.distinct_lines(order_lines).join(seen, facts.LINE_KEY, "left_anti"), known)
         stats = order_lines.agg(F.count(F.lit(1)), F.max("ingested_at")).first()
         rows_read, high_ingested = int(stats[0]), stats[1]
-        start = max_key(self.stored("fact_orders", before=load_id), "order_line_id")
-        accepted = facts.with_line_ids(facts.accepted_lines(classified), start, rows_read)
-        rejected = facts.rejected_lines(classified)
-        added = accepted.count()
-        n_rejected = rejected.count()
-        self._write_partition("fact_quarantine", rejected, load_id)
-        self._write_partition("fact_orders", accepted, load_id)
+        adds, added, rejected = self._write_lines(classified, rows_read)
         if stop_before_commit:
             raise LoadStopped("stopped after writing fact_orders, before committing it")
-        self._commit(load_id, "fact_orders", rows_read, added, n_rejected,
-                     high_ingested=high_ingested)
+        self._commit(load_id, "fact_orders", rows_read, added, rejected, high_ingested=high_ingested, adds=adds)
+
+    def _write_lines(self, classified: DataFrame, rows_bound: int) -> tuple[list[str], int, int]:
+        """Write accepted lines with new line IDs, and rejected ones: the folders and both numbers of lines."""
+        accepted = facts.with_line_ids(facts.accepted_lines(classified), max_key(self.stored("fact_orders"), "order_line_id"), rows_bound)
+        rejected = classified.filter(F.col("reason").isNotNull())
+        numbers = accepted.count(), rejected.count()
+        tables = zip(("fact_orders", "fact_quarantine"), (accepted, rejected), numbers, strict=True)
+        return [self._write(name, rows) for name, rows, number in tables if number], *numbers
+
+    def release_quarantine(self, stop_before_commit: bool = False) -> DataFrame:
+        """Accept quarantined lines whose customer or product has been delivered since.
+
+        One commit appends them to fact_orders and leaves the other lines in
+        the quarantine, with the first rule that they break now. Returns the
+        lines released: ``order_id``, ``line_no``, ``customer_id``,
+        ``product_id`` and ``ingested_at``. Without any, nothing is written.
+        """
+        waiting = self._sets("fact_quarantine")
+        classified = self._classified(self.stored("fact_quarantine", lineage=True).drop("reason"))
+        released = classified.filter(F.col("reason").isNull()).select(*facts.LINE_KEY, "customer_id", "product_id", "ingested_at")
+        number = classified.count()
+        if not released.isEmpty():
+            adds, added, rejected = self._write_lines(classified, number)
+            if stop_before_commit:
+                raise LoadStopped("stopped after writing released lines, before committing them")
+            self._commit(self._new_load_id(), "release", number, added, rejected, adds=adds, removes=waiting)
+        return released
+
+    def load_order_status(self, feed: DataFrame, stop_before_commit: bool = False) -> None:
+        """Store each new message about an order once, whatever the order in which messages arrive.
+
+        Messages whose order has no fact line are set aside. Each load tries
+        them again, and moves those whose order has arrived since.
+        """
+        aside = self._sets("order_status_aside")
+        known = self.stored("order_status").select("event_id")
+        messages = feed.select(*ORDER_STATUS_SCHEMA.fieldNames()).unionByName(self.stored("order_status_aside"))
+        fresh = first_rows(messages, ["event_id"], ["ingested_at"]).join(known, "event_id", "left_anti")
+        orders = self.stored("fact_orders").select("order_id").distinct().withColumn("found", F.lit(True))
+        placed = self._materialise(fresh.join(orders, "order_id", "left"))
+        tables = {"order_status": placed.filter("found"), "order_status_aside": placed.filter("found IS NULL")}
+        numbers = {name: rows.count() for name, rows in tables.items()}
+        adds = [self._write(name, rows) for name, rows in tables.items() if numbers[name]]
+        if stop_before_commit:
+            raise LoadStopped("stopped after writing order_status, before committing it")
+        self._commit(self._new_load_id(), "order_status", sum(numbers.values()), *numbers.values(), adds=adds, removes=aside)
+
+    # Upkeep --------------------------------------------------------------
+    def data_files(self, name: str) -> int:
+        """Parquet files in the folder of table ``name``, whether the table needs them or not."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        try:
+            return files.load(self.path(name)).select("path").count()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+
+    def compact(self, stop_before_commit: bool = False) -> None:
+        """Merge each table's files into as few as its rows need, in the order of its key.
+
+        A merged table replaces its former folders in one commit; readers see
+        the one or the other. The former files stay until ``remove_leftovers``.
+        """
+        for name, schema in SCHEMAS.items():
+            folders = self._sets(name)
+            rows = self.stored(name, lineage=True)
+            needed = max(1, -(-rows.count() // ROWS_PER_FILE))
+            if len(rows.inputFiles()) <= needed:
+                continue
+            merged = self._write(name, rows.repartitionByRange(needed, schema.fieldNames()[0]).sortWithinPartitions(schema.fieldNames()[0]))
+            if stop_before_commit:
+                raise LoadStopped(f"stopped after merging {name}, before committing it")
+            # Under the latest load's number, so that a load that hasn't ended yet is still the latest.
+            self._commit(self._new_load_id() - 1, f"compact_{name}", 0, 0, 0, adds=[merged], removes=folders)
+
+    def remove_leftovers(self) -> None:
+        """Remove folders that this object wrote and no table needs: those of stopped steps and of merged files.
+
+        Call it when nobody still reads tables that were opened before a
+        merge. Leftovers of other runs are never visible and are left alone.
+        """
+        self._records = None
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for folder in self._written - {folder for name in SCHEMAS for folder in self._sets(name)}:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(folder))
+            path.getFileSystem(conf).delete(path, True)
+            self._written.discard(folder)
 
     # Whole loads ---------------------------------------------------------
     def load(self, source_dir: str, stop_after: str | None = None,
@@ -449,12 +561,12 @@ class Warehouse:
         high = log.agg(F.max("high_batch_id")).first()[0]
         load_id = self._new_load_id()
         if stop_before_commit:
-            existing = self.stored("dim_customer", before=load_id)
+            existing = self.stored("dim_customer")
             part = feed.filter(F.col("batch_id") > (high if high is not None else -(1 << 62)))
             if up_to_batch is not None:
                 part = part.filter(F.col("batch_id") <= up_to_batch)
             new = self._materialise(dims.customer_rows(part, existing))
-            self._write_partition("dim_customer", new, load_id)
+            self._write("dim_customer", new)
             raise LoadStopped("stopped after writing dim_customer, before committing it")
         self.load_dimension("dim_customer", feed, load_id, (high, up_to_batch))
 
@@ -499,12 +611,11 @@ class Warehouse:
                 self.spark, self.stored("dim_customer"), self.stored("dim_product"),
                 self.stored("dim_location"), n_orders, first_order_no, seed, date_range, small,
             )
-            start = max_key(self.stored("fact_orders", before=load_id), "order_line_id")
+            start = max_key(self.stored("fact_orders"), "order_line_id")
             numbered = synthetic.number_synthetic_lines(lines, start, n_orders).withColumns({
                 "ingested_at": F.lit(None).cast(T.TimestampNTZType()),
                 "source": F.lit("synthetic"),
             })
             added = numbered.count()
-            self._write_partition("fact_orders", numbered, load_id)
-            self._commit(load_id, "fact_orders", added, added, 0)
+            self._commit(load_id, "fact_orders", added, added, 0, adds=[self._write("fact_orders", numbered)])
         return self.row_counts()

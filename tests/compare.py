@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ["order_lines", "order_lines_legacy", "customer_feed", "product_feed", "ship_locations"]
+FEEDS = ["order_lines", "order_lines_legacy", "customer_feed", "product_feed", "ship_locations", "order_status", "price_list"]
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -14,7 +14,7 @@ from decimal import Decimal as D
 import pytest
 
 from starmart.operators.dimensions import date_rows
-from starmart.plans import reports
+from starmart.plans import reports, timeline
 from starmart.star import Star
 
 
@@ -70,6 +70,11 @@ def test_monthly_revenue(star):
     ]
 
 
+def test_monthly_revenue_by_year(star):
+    found = timeline.monthly_revenue_by_year(star).select("year", "month", "net_revenue", "orders")
+    assert sorted(rows(found)) == [(2023, 1, 85.99, 2), (2023, 2, 27.0, 1), (2023, 4, 6.0, 1), (2024, 1, 14.0, 1)]
+
+
 def test_product_revenue_rank(star):
     assert rows(reports.product_revenue_rank(star)) == [
         ("Kettle", "Kitchen", 40.0, 1, 1), ("Toaster", "Kitchen", 40.0, 1, 1),

@@ -10,15 +10,9 @@ from starmart.plans.sql import available, reference_sql
 from .compare import assert_same_rows
 from .conftest import data_dir
 
-SEVEN = {
-    "category_performance", "monthly_revenue",
-    "product_return_rate",
-}
-OTHERS = [name for name in available() if name not in SEVEN]
-
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", OTHERS)
+@pytest.mark.parametrize("name", available())
 def test_job_matches_sql(spark, name, dataset):
     source = data_dir(dataset)
     df = getattr(jobs, name)(spark, source)
