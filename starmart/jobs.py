@@ -737,3 +737,10 @@ def product_recommendations(spark: SparkSession, source_dir: str, n: int = 10) -
     from starmart.plans import models
 
     return models.product_recommendations(star(spark, source_dir), n)
+
+
+def customer_reorder_model(spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Probability that each customer orders again in the 92 days from ``cutoff``, learned from what came before."""
+    from starmart.plans import models
+
+    return models.customer_reorder_model(star(spark, source_dir), cutoff)
