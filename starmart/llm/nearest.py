@@ -2,11 +2,12 @@
 
 Distances in a random projection follow a chi-square law around the true
 ones. Vectors are kept in kd-trees of their projections; a query takes
-projected neighbours in order of their distance, verifies each by its true
-distance, and stops when the law says that a nearer vector would already have
-come, up to a small chance. The vectors are dealt over cells of a coarse
-kd-tree, so every task holds one cell, and a query visits its own cell first
-and then only those cells that the same test cannot rule out.
+projected neighbours from near to far, verifies each by its true distance, and
+stops when the law says that a nearer vector would already have come, up to a
+small chance. How far the test may go is fitted on sample queries, so that it
+finds a stated share of the true neighbours. The vectors are dealt over cells
+of a coarse kd-tree, so every task holds one cell, and a query visits its own
+cell first and then only those cells that the same test cannot rule out.
 """
 
 from __future__ import annotations
@@ -21,13 +22,19 @@ from pyspark.sql import functions as F
 
 from starmart.session import checkpoint_dir
 
-DIMENSIONS = 8  # of the projections; even, for the closed form of the chi-square law
-CONFIDENCE = 0.98
+DIMENSIONS = 16  # of the projections; even, for the closed form of the chi-square law
+CONFIDENCE = 0.95
+
+# Share of the sample queries' true neighbours that the stopping test must let through, and the number of such queries.
+FOUND_SHARE = 0.97
+SAMPLE_QUERIES = 300
+
 CELL_ROWS = 20_000
 LEAF_ROWS = 128
 
-# Rows that place the cells' borders. All rows are indexed.
+# Rows that place the cells' borders and fit the test: so many, or more if there are many cells. All rows are indexed.
 SAMPLE_ROWS = 20_000
+SAMPLE_ROWS_PER_CELL = 4
 
 
 def surely_past(projected: np.ndarray | float, true: float) -> np.ndarray | bool:
@@ -37,6 +44,25 @@ def surely_past(projected: np.ndarray | float, true: float) -> np.ndarray | bool
     return 1 - np.exp(-np.minimum(half, 700)) * tail > CONFIDENCE
 
 
+def fitted_scale(sample: np.ndarray, k: int) -> float:
+    """Factor of projected distances with which the stopping test finds ``FOUND_SHARE`` of the ``k`` nearest in the sample.
+
+    Above one it stops earlier than the law alone would, as most of the
+    neighbours are nearer than the farthest of them.
+    """
+    if len(sample) <= k + 1:
+        return 1.0
+    points, ratios = sample @ projection(sample.shape[1]), []
+    for i in range(min(SAMPLE_QUERIES, len(sample))):
+        away = np.sqrt(np.square(sample - sample[i]).sum(axis=1))
+        near = np.argsort(away, kind="stable")[1 : k + 1]
+        if away[near[-1]]:
+            ratios.append(np.sqrt(np.square(points[near] - points[i]).sum(axis=1)) / away[near[-1]])
+    grid = np.linspace(0, 40, 40_001)
+    last = grid[np.argmax(surely_past(grid, 1.0))]
+    return float(last / np.quantile(np.concatenate(ratios), FOUND_SHARE)) if ratios else 1.0
+
+
 def projection(size: int) -> np.ndarray:
     """The random directions for vectors of ``size`` components."""
     return np.random.default_rng(5).standard_normal((size, DIMENSIONS))
@@ -68,6 +94,8 @@ class Cells:
     def __init__(self, sample: np.ndarray, count: int) -> None:
         low, high = np.full((1, DIMENSIONS), -np.inf), np.full((1, DIMENSIONS), np.inf)
         members = [sample]
+        # The tree: a node's axis (-1: a cell), border and children; the node of each cell.
+        axes, borders, children, nodes = [-1], [0.0], [(0, 0)], [0]
         while len(members) < count:
             largest = max(range(len(members)), key=lambda i: len(members[i]))
             own = members[largest]
@@ -82,20 +110,33 @@ class Cells:
             left = own[:, axis] < border
             members[largest] = own[left]
             members.append(own[~left])
+            parent, first = nodes[largest], len(axes)
+            axes[parent], borders[parent], children[parent] = int(axis), float(border), (first, first + 1)
+            axes, borders, children = axes + [-1, -1], borders + [0.0, 0.0], children + [(0, 0), (0, 0)]
+            nodes[largest] = first
+            nodes.append(first + 1)
         self.low, self.high = low, high
+        self.axes, self.borders, self.children = np.array(axes), np.array(borders), np.array(children)
+        self.cells = np.zeros(len(axes), np.int64)
+        self.cells[nodes] = np.arange(len(nodes))
 
     def of(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        found = np.zeros(len(points), np.int64)
-        for i, (low, high) in enumerate(zip(self.low, self.high, strict=True)):
-            found[np.all((points >= low) & (points < high), axis=1)] = i
-        return found
+        """The cell of each point, found by descending the tree."""
+        at = np.zeros(len(points), np.int64)
+        while len(inner := np.flatnonzero(self.axes[at] >= 0)):
+            node = at[inner]
+            right = points[inner, self.axes[node]] >= self.borders[node]
+            at[inner] = self.children[node, right.astype(int)]
+        return self.cells[at]
 
 
-def search_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest found among ``rows`` for each query; ``reach`` is a distance that already holds ``k``."""
+def search_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int, scale: float) -> pd.DataFrame:
+    """The ``k`` nearest found among ``rows`` for each query; ``reach`` is a distance that already holds ``k``.
+
+    A row without ``vec_id`` has the number of vectors compared in ``score``.
+    """
     if not len(queries) or not len(rows):
-        return pd.DataFrame({"query": [], "vec_id": [], "score": []}).astype({"query": "int64", "vec_id": "int64", "score": "float64"})
+        return pd.DataFrame({"query": [], "vec_id": [], "score": []}).astype({"query": "int64", "vec_id": "Int64", "score": "float64"})
     vectors, ids = np.stack(rows["vector"]).astype(float), rows["vec_id"].to_numpy()
     directions = projection(vectors.shape[1])
     points = vectors @ directions
@@ -105,19 +146,25 @@ def search_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFra
     out = []
     for query, vector, reach in zip(queries["query"], queries["vector"], queries["reach"], strict=True):
         vector = np.asarray(vector, float)
-        away = box_distances(vector @ directions, low, high)
+        place = vector @ directions
+        away = scale * box_distances(place, low, high)
+        compared = 0
         best_ids, best = np.zeros(0, np.int64), np.zeros(0)
         for leaf in np.argsort(away, kind="stable"):
             bound = min(reach, best[k - 1] if len(best) >= k else np.inf)
             if np.isfinite(bound) and surely_past(away[leaf], bound):
                 break
             own = leaves[leaf]
+            if np.isfinite(bound):
+                own = own[~surely_past(scale * np.sqrt(np.square(points[own] - place).sum(axis=1)), bound)]
+            compared += len(own)
             score = np.sqrt(np.square(vectors[own] - vector).sum(axis=1))
             near = score <= bound
             best_ids, best = np.append(best_ids, ids[own][near]), np.append(best, score[near])
             order = np.lexsort((best_ids, best))[:k]
             best_ids, best = best_ids[order], best[order]
-        out.append(pd.DataFrame({"query": query, "vec_id": best_ids, "score": best}))
+        found = pd.array([*best_ids.tolist(), None], "Int64")
+        out.append(pd.DataFrame({"query": query, "vec_id": found, "score": np.append(best, compared)}))
     return pd.concat(out)
 
 
@@ -135,7 +182,8 @@ def nearest_neighbours(
     """The ``k`` nearest other vectors found for each vector whose id is divisible by ``every``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
-    Euclidean distance; ties go to the smaller id. Vectors that are null,
+    Euclidean distance; ties go to the smaller id. ``compared`` is the share of
+    the indexed vectors whose distance the query took. Vectors that are null,
     zero, or have null or non-finite components, or a length other than the
     table's most common one, take no part. Rows that repeat an id and vector
     count once. Equal vectors are searched for once, and only as many of them
@@ -150,12 +198,14 @@ def nearest_neighbours(
     asked = good.where(F.col("vec_id") % every == 0).distinct()
     queries = asked.groupBy("vector").agg(F.min("vec_id").alias("query")).checkpoint()
 
-    share = min(1.0, SAMPLE_ROWS / max(1, rows))
+    n_cells = -(-rows // CELL_ROWS)
+    share = min(1.0, max(SAMPLE_ROWS, SAMPLE_ROWS_PER_CELL * n_cells) / max(1, rows))
     picked = F.shiftrightunsigned(F.xxhash64("vec_id"), 33) / float(1 << 31) < share
-    sample = indexed.where(picked).select("vector").toPandas()["vector"]  # about SAMPLE_ROWS
+    sample = indexed.where(picked).select("vector").toPandas()["vector"]
     size = len(sample.iloc[0]) if len(sample) else 1
-    points = np.stack(sample).astype(float) @ projection(size) if len(sample) else np.zeros((0, DIMENSIONS))
-    cells = spark.sparkContext.broadcast(Cells(points, -(-rows // CELL_ROWS)))
+    sample = np.stack(sample).astype(float) if len(sample) else np.zeros((0, size))
+    scale = fitted_scale(sample[:SAMPLE_ROWS], k)
+    cells = spark.sparkContext.broadcast(Cells(sample @ projection(size), n_cells))
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,7 +216,7 @@ def nearest_neighbours(
         """Each query once for every further cell that may hold nearer vectors."""
         for batch in batches:
             for row in batch.itertuples():
-                away = box_distances(np.asarray(row.vector, float) @ projection(size), cells.value.low, cells.value.high)
+                away = scale * box_distances(np.asarray(row.vector, float) @ projection(size), cells.value.low, cells.value.high)
                 open_cells = np.flatnonzero(~surely_past(away, row.reach)) if np.isfinite(row.reach) else np.arange(len(away))
                 found = open_cells[open_cells != row.cell]
                 if len(found):
@@ -174,21 +224,23 @@ def nearest_neighbours(
 
     def searched(asking: DataFrame) -> DataFrame:
         return asking.groupBy("cell").cogroup(placed.groupBy("cell")).applyInPandas(
-            lambda q, r: search_cell(q, r, k + 1), "query long, vec_id long, score double"
+            lambda q, r: search_cell(q, r, k + 1, scale), "query long, vec_id long, score double"
         )
 
     placed = indexed.mapInPandas(dealt, "vec_id long, vector array<double>, cell long")
     home = queries.mapInPandas(dealt, "vector array<double>, query long, cell long").withColumn("reach", F.lit(float("inf")))
     near = searched(home).checkpoint()
-    reach = near.groupBy("query").agg(F.max("score").alias("farthest"), F.count(F.lit(1)).alias("found"))
+    reach = near.where("vec_id IS NOT NULL").groupBy("query").agg(F.max("score").alias("farthest"), F.count(F.lit(1)).alias("found"))
     reach = reach.select("query", F.when(F.col("found") > k, F.col("farthest")).otherwise(float("inf")).alias("reach"))
     further = home.drop("reach").join(reach, "query").select("query", "vector", "reach", "cell").mapInPandas(
         onward, "query long, vector array<double>, reach double, cell long"
     )
     by_distance = Window.partitionBy("query").orderBy("score", "vec_id")
-    best = near.union(searched(further)).withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= k + 1).drop("place")
+    everything = near.union(searched(further)).checkpoint()
+    compared = everything.where("vec_id IS NULL").groupBy("query").agg((F.sum("score") / max(1, rows)).alias("compared"))
+    best = everything.where("vec_id IS NOT NULL").withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= k + 1).drop("place")
 
-    asking = asked.join(queries, "vector").select(F.col("vec_id").alias("query_id"), "query")
+    asking = asked.join(queries, "vector").join(compared, "query").select(F.col("vec_id").alias("query_id"), "query", "compared")
     others = asking.join(best, "query").where(F.col("vec_id") != F.col("query_id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return others.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return others.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "compared")

@@ -200,6 +200,33 @@ def test_nearest_neighbours_recall(spark):
     assert hits >= 9 * len(found)
 
 
+def test_neighbours_are_found_across_cells_without_reading_all(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "CELL_ROWS", 500)
+    rng = np.random.default_rng(4)
+    centres = 2 * rng.standard_normal((40, 32))
+    vectors = centres[rng.integers(0, 40, 6000)] + rng.standard_normal((6000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(4)
+    found, shares = defaultdict(set), {}
+    for r in nearest.nearest_neighbours(table, every=50, k=10).collect():
+        found[r.query_id].add(r.vec_id)
+        shares[r.query_id] = r.compared
+    hits = 0
+    for query, own in found.items():
+        away = np.square(vectors - vectors[query]).sum(axis=1)
+        hits += len(own & set(np.argsort(away)[1:11].tolist()))
+    assert len(found) == 120
+    assert hits >= 0.9 * 10 * len(found)
+    assert np.mean(list(shares.values())) < 0.3
+
+
+def test_points_lie_within_the_borders_of_their_cells():
+    points = np.random.default_rng(6).standard_normal((3000, nearest.DIMENSIONS))
+    cells = nearest.Cells(points[:400], 37)
+    own = cells.of(points)
+    assert len(set(own.tolist())) == len(cells.low) == 37
+    assert ((points >= cells.low[own]) & (points < cells.high[own])).all()
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(8)
     # "vilk" and "grob" are made-up insults.
