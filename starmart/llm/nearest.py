@@ -26,7 +26,7 @@ DIMENSIONS = 16  # of the projections; even, for the closed form of the chi-squa
 CONFIDENCE = 0.95
 
 # Share of the sample queries' true neighbours that the stopping test must let through, and the number of such queries.
-FOUND_SHARE = 0.97
+FOUND_SHARE = 0.94
 SAMPLE_QUERIES = 300
 
 CELL_ROWS = 20_000
