@@ -37,11 +37,19 @@ SAMPLE_ROWS = 20_000
 SAMPLE_ROWS_PER_CELL = 4
 
 
+def chi_square_law(distance: np.ndarray) -> np.ndarray:
+    """Chance that a vector at distance one is projected no farther than ``distance`` away."""
+    half = np.minimum(np.square(distance) / 2, 700)
+    return 1 - np.exp(-half) * sum(np.power(half, i) / math.factorial(i) for i in range(DIMENSIONS // 2))
+
+
+# How far a vector at distance one is projected at most, with CONFIDENCE.
+FARTHEST = float(np.interp(CONFIDENCE, chi_square_law(np.linspace(0, 10, 10_001)), np.linspace(0, 10, 10_001)))
+
+
 def surely_past(projected: np.ndarray | float, true: float) -> np.ndarray | bool:
     """Whether a vector within distance ``true`` would hardly be projected as far as ``projected`` away."""
-    half = np.square(projected) / (2 * true * true) if true else np.where(np.asarray(projected) > 0, np.inf, 0.0)
-    tail = sum(np.power(np.minimum(half, 700), i) / math.factorial(i) for i in range(DIMENSIONS // 2))
-    return 1 - np.exp(-np.minimum(half, 700)) * tail > CONFIDENCE
+    return projected > FARTHEST * true
 
 
 def fitted_scale(sample: np.ndarray, k: int) -> float:
@@ -58,9 +66,7 @@ def fitted_scale(sample: np.ndarray, k: int) -> float:
         near = np.argsort(away, kind="stable")[1 : k + 1]
         if away[near[-1]]:
             ratios.append(np.sqrt(np.square(points[near] - points[i]).sum(axis=1)) / away[near[-1]])
-    grid = np.linspace(0, 40, 40_001)
-    last = grid[np.argmax(surely_past(grid, 1.0))]
-    return float(last / np.quantile(np.concatenate(ratios), FOUND_SHARE)) if ratios else 1.0
+    return float(FARTHEST / np.quantile(np.concatenate(ratios), FOUND_SHARE)) if ratios else 1.0
 
 
 def projection(size: int) -> np.ndarray:
@@ -150,11 +156,13 @@ def search_cell(queries: pd.DataFrame, rows: pd.DataFrame, k: int, scale: float)
         away = scale * box_distances(place, low, high)
         compared = 0
         best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-        for leaf in np.argsort(away, kind="stable"):
+        nearest, at, take = np.argsort(away, kind="stable"), 0, 1
+        while at < len(nearest):
             bound = min(reach, best[k - 1] if len(best) >= k else np.inf)
-            if np.isfinite(bound) and surely_past(away[leaf], bound):
+            if surely_past(away[nearest[at]], bound):
                 break
-            own = leaves[leaf]
+            own = np.concatenate([leaves[leaf] for leaf in nearest[at : at + take]])
+            at, take = at + take, 2 * take  # ever more leaves together, as the bound changes less and less
             if np.isfinite(bound):
                 own = own[~surely_past(scale * np.sqrt(np.square(points[own] - place).sum(axis=1)), bound)]
             compared += len(own)
