@@ -173,7 +173,12 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_
         better = (found > F.size("matched")) | (size < F.size(F.array_distinct("shingles")))
         return (found / size >= LEAST_CONTAINMENT) & better & (F.size(F.array_except("matched", rival)) == 0)
 
-    verified = matched.where(~F.exists("rivals", explains_more)).select("doc_id", "license", "containment", F.col("at").alias("first_word"))
+    # A window may begin before the notice does: the place is that of its first shingle in common.
+    within = F.least("at", F.lit(longest))
+    common = F.filter(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda i: F.array_contains("matched", F.get("region", within + i)))
+    verified = matched.where(~F.exists("rivals", explains_more)).select(
+        "doc_id", "license", "containment", (F.col("at") + F.coalesce(F.get(common, F.lit(0)), F.lit(0))).alias("first_word")
+    )
 
     def runs(plain: Column) -> Column:
         """The short notices whose words follow each other in a text of words between single spaces."""

@@ -320,6 +320,14 @@ def test_licence_notices_are_found_in_place(spark):
     assert len(found) == len({(r.doc_id, r.license) for r in found})
 
 
+def test_long_notices_tell_how_many_words_precede_them(spark):
+    rng = random.Random(2)
+    name, notice = next(n for n in licenses.NOTICES if n[0].startswith("Apache"))
+    texts = [f"{sentence(rng, n)} {notice} {sentence(rng, 9)}".strip() for n in range(60)]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where(F.col("license") == name).collect()
+    assert {r.doc_id: r.first_word for r in found} == {n: n for n in range(60)}
+
+
 def test_short_notices_are_found_within_sentences(spark):
     texts = ["Copyright 2024 Acme Ltd, all rights reserved.", "All rights reserved worldwide", "small rights reserved", "All rights\nreserved"]
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
