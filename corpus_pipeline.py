@@ -35,7 +35,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=3)
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 

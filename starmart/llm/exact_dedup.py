@@ -16,23 +16,24 @@ from starmart.session import checkpoint_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-# A chunk ends behind a sentence's end that a letter from A to F or a digit follows ...
-CUT = r"(?<=[.!?;。！？؟।])(?=[A-F0-9])"
+# The fewest and most bytes of a chunk; only a text's last one may be shorter.
+SHORTEST_CHUNK, CHUNK_CHARS = 128, 8192
 
-# ... and longer stretches without such a place are cut at this many characters.
-CHUNK_CHARS = 8192
+
+def cut_pattern() -> str:
+    """A chunk: it ends behind the first three characters whose last bytes leave 2, 0 and 3 when divided by four.
+
+    Text bytes stand as one character each. The last byte of a character
+    varies in every script, while those before it hardly do and are skipped.
+    """
+    lead = r"(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]|[\xF0-\xF7][\x80-\xBF]{2})?"
+    last = ["[" + "".join(f"\\x{byte:02X}" for byte in range(rest, 0xC0, 4)) + "]" for rest in (2, 0, 3)]
+    return f"(?s).{{{SHORTEST_CHUNK},{CHUNK_CHARS - 12}}}?{lead.join(last)}|.{{1,{CHUNK_CHARS}}}"
 
 
 def chunks(text: Column) -> Column:
-    """The text's chunks in order; their concatenation is the text."""
-    cut = F.split(text, CUT)
-    pieces = F.transform(
-        cut,
-        lambda c: F.when(F.length(c) <= CHUNK_CHARS, F.array(c)).otherwise(
-            F.regexp_extract_all(c, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), F.lit(0))
-        ),
-    )
-    return F.flatten(pieces)
+    """The text's chunks in order; their concatenation is the text, with each UTF-8 byte as one character."""
+    return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(cut_pattern()), F.lit(0))
 
 
 def recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -72,7 +73,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     other row of their text has one. Other columns are ignored.
     """
     listed = recipes(docs, id_col, text_col)
-    best = F.max_by("doc_id", F.struct(F.col("doc_id").isNotNull(), "chars", -F.col("doc_id")))
+    best = F.min(F.struct(F.col("doc_id").isNull(), -F.col("chars"), "doc_id"))["doc_id"]
     groups = listed.groupBy("recipe", "exact").agg(best.alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return listed.join(groups, ["recipe", "exact"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"

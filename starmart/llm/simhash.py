@@ -1,21 +1,22 @@
 """Near-duplicate groups by SimHash fingerprints and multi-index hashing.
 
-Fingerprints link when few of their 64 bits differ. Instead of comparing
-pairs, every distinct fingerprint is looked up by the members of small
-Hamming balls: each segment of the fingerprint is varied within a ball while
-the other segments stay. Fingerprints that meet at a table key are near
-candidates; their complete distance is verified before they are linked.
-Keys hold a bounded number of fingerprints however many copies a text has,
-so no group is ever expanded into pairs.
+Fingerprints link when few of their 64 bits differ. Each is cut into segments,
+and a table per segment lists the fingerprints under their value there. Two
+linked fingerprints can't differ much in every segment, so each one looks up
+the small Hamming ball around its own value in every table, and the complete
+distance to what it finds is verified. A segment value that very many
+fingerprints share would compare them all with each other; those meet at
+whole fingerprints in between instead, which finds the same groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -24,7 +25,11 @@ from starmart.operators.components import connected_components
 from starmart.session import checkpoint_dir
 
 HASH_SEED = 42
-SEGMENT_BITS = 16
+SEGMENTS = 2
+SEGMENT_BITS = 64 // SEGMENTS
+
+# A segment value shared by more fingerprints than this is crowded.
+CROWD = 64
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 # Hashes whose bits are counted together: eight counters of one byte share a 64-bit sum.
@@ -74,32 +79,69 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     return docs.select(id_col, text_col).mapInArrow(compute, f"doc_id {kind}, fingerprint long")
 
 
-def ball_keys(fingerprint: Column) -> Column:
-    """The fingerprint, and it with one bit of one segment changed: the balls of radius one of all segments."""
-    changed = [
-        fingerprint.bitwiseXOR(F.lit(np.int64(np.uint64(1) << np.uint64(segment * SEGMENT_BITS + bit)).item()))
-        for segment in range(64 // SEGMENT_BITS)
-        for bit in range(SEGMENT_BITS)
+def flips(first_bit: int, bits: int, radius: int) -> list[int]:
+    """Signed 64-bit masks that change up to ``radius`` of the ``bits`` bits from ``first_bit`` on."""
+    chosen = (c for n in range(radius + 1) for c in combinations(range(first_bit, first_bit + bits), n))
+    return [np.uint64(sum(1 << bit for bit in c)).astype(np.int64).item() for c in chosen]
+
+
+def segment_values(distinct: DataFrame, radii: list[int]) -> DataFrame:
+    """Each fingerprint under the values within ``radii[segment]`` bits of its own that aren't above its own.
+
+    Of two different values only the larger looks up the smaller, so no pair is looked up twice.
+    """
+    window = (1 << SEGMENT_BITS) - 1
+    places = [
+        F.struct(
+            F.lit(segment).alias("segment"),
+            F.lit(np.uint64(window << segment * SEGMENT_BITS).astype(np.int64).item()).alias("window"),
+            F.lit(flip).alias("flip"),
+        )
+        for segment, radius in enumerate(radii)
+        for flip in flips(segment * SEGMENT_BITS, SEGMENT_BITS, radius)
     ]
-    return F.array(fingerprint, *changed)
+    own = F.col("fingerprint").bitwiseAND(F.col("place.window"))
+    value = own.bitwiseXOR(F.col("place.flip"))
+    placed = distinct.select("rep", "fingerprint", F.explode(F.array(*places)).alias("place"))
+    return placed.where(value <= own).select("rep", "fingerprint", "place.segment", value.alias("value"))
 
 
-def fingerprint_links(distinct: DataFrame) -> DataFrame:
-    """Links among distinct fingerprints (``fingerprint``, ``rep``) that connect all within two differing bits.
+def links_in_crowds(members: DataFrame, max_bits: int) -> DataFrame:
+    """Links that connect all ``members`` within ``max_bits``, without comparing them in pairs.
 
-    Two fingerprints differ in at most two bits exactly when their balls
-    share a key. At each key the fingerprints (65 at most) link to the one
-    with the smallest ``rep``, so linked rows never outnumber the keys.
+    Two fingerprints are that near exactly when the balls of half the distance
+    around them share a fingerprint. Those that meet at one link to the
+    smallest ``rep`` there; a ball's size bounds their number.
     """
-    keyed = distinct.select("rep", "fingerprint", F.explode(ball_keys(F.col("fingerprint"))).alias("key"))
-    nearest = F.min(F.struct("rep", "fingerprint")).over(Window.partitionBy("key"))
-    met = keyed.withColumn("hub", nearest).where(F.col("hub.rep") != F.col("rep"))
-    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("hub.fingerprint"))) <= 2
-    return met.where(close).select("rep", F.col("hub.rep").alias("hub"))
+    around = F.explode(F.array(*map(F.lit, flips(0, 64, max_bits // 2))))
+    met = members.select("rep", "fingerprint", around.alias("flip")).withColumn("key", F.col("fingerprint").bitwiseXOR(F.col("flip")))
+    return met.select("rep", F.min("rep").over(Window.partitionBy("key")).alias("hub")).where("rep != hub")
+
 
+def fingerprint_links(distinct: DataFrame, max_bits: int = 2, crowd: int = CROWD) -> DataFrame:
+    """Links among distinct fingerprints (``fingerprint``, ``rep``) that connect all within ``max_bits``, an even number.
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each document's fingerprint and component: the smallest id reachable over links of at most two bits.
+    Fingerprints that differ in more than ``(max_bits - i) // SEGMENTS`` bits
+    of every segment ``i`` differ in more than ``max_bits`` in all, so balls of
+    these radii find every link.
+    """
+    if max_bits % 2:
+        raise ValueError("max_bits must be even")
+    key = ["segment", "value"]
+    listed = segment_values(distinct, [0] * SEGMENTS)
+    looked_up = segment_values(distinct, [(max_bits - segment) // SEGMENTS for segment in range(SEGMENTS)])
+    crowded = listed.groupBy(key).count().where(F.col("count") > crowd).select(key)
+    table = listed.select(*key, F.col("rep").alias("hub"), F.col("fingerprint").alias("found"))
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("found"))) <= max_bits
+    links = looked_up.join(crowded, key, "left_anti").join(table, key).where(near & (F.col("rep") != F.col("hub")))
+    in_crowds = looked_up.join(crowded, key, "left_semi").select("rep", "fingerprint").distinct()
+    return links.select("rep", "hub").union(links_in_crowds(in_crowds, max_bits))
+
+
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Each document's fingerprint and component: the smallest id reachable over links of at most ``max_bits``.
 
     Texts are lower-cased in A-Z and split at ASCII white space. A text
     without words, empty or null, has fingerprint zero and links like any
@@ -111,7 +153,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
     checkpoint_dir(docs.sparkSession)
     printed = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
     distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("rep"))
-    roots = connected_components(fingerprint_links(distinct.where("rep IS NOT NULL")), "rep", "hub")
+    roots = connected_components(fingerprint_links(distinct.where("rep IS NOT NULL"), max_bits), "rep", "hub")
     classes = distinct.join(roots, distinct.rep == roots.node, "left").select(
         F.col("fingerprint").alias("own"), F.coalesce("root", "rep").alias("component_id")
     )

@@ -66,6 +66,23 @@ def test_chunks_put_together_are_the_text(spark):
     assert len(found) > 3
 
 
+@pytest.mark.parametrize("first, last", [("a", "z"), ("а", "я"), ("ا", "ي"), ("一", "鿿"), ("क", "ह"), ("あ", "ん")])
+def test_an_inserted_letter_leaves_most_chunks_alike(spark, first, last):
+    rng = random.Random(1)
+    text = "".join(chr(rng.randint(ord(first), ord(last))) for _ in range(30_000))
+    texts = spark.createDataFrame([(text,), (text[:50] + first + text[50:],)], "t string")
+    one, other = (r.c for r in texts.select(exact_dedup.chunks(F.col("t")).alias("c")).collect())
+    assert "".join(one).encode("latin-1").decode() == text
+    assert len(one) > 20
+    assert len(set(one) - set(other)) <= 5
+
+
+def test_exact_duplicates_take_text_ids(spark):
+    rows = [("b", "x y"), ("a", "xy"), ("c", "x y"), (None, "x  y"), ("d", None)]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {*((i, "b", 4) for i in ("a", "b", "c", None)), ("d", "d", 1)}
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     prints = {}
     for doc_id, text, *_ in rows:
@@ -88,6 +105,28 @@ def test_fingerprints_link_through_others(spark):
     assert sorted(map(tuple, found)) == [(1, 0), (2, 0), (3, 0)]
 
 
+@pytest.mark.parametrize("max_bits, crowd", [(0, 64), (2, 64), (2, 1), (4, 3)])
+def test_segment_tables_find_every_link(spark, max_bits, crowd):
+    rng = random.Random(max_bits + crowd)
+    prints = [rng.getrandbits(64) for _ in range(12)]
+    while len(prints) < 300:
+        changed = rng.choice(prints)
+        for bit in rng.sample(range(64), rng.randint(1, 4)):
+            changed ^= 1 << bit
+        prints = list(dict.fromkeys([*prints, changed]))
+    group = list(range(len(prints)))
+    for _ in prints:
+        before = list(group)
+        for i, p in enumerate(prints):
+            group[i] = min(group[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= max_bits)
+        if group == before:
+            break
+    signed = [(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)]
+    links = simhash.fingerprint_links(spark.createDataFrame(signed, "rep long, fingerprint long"), max_bits, crowd)
+    found = dict(map(tuple, connected_components(links, "rep", "hub").collect()))
+    assert [found.get(i, i) for i in range(len(prints))] == group
+
+
 def test_token_counts_match_the_library(docs, rows):
     from tokenizers import Tokenizer
 
