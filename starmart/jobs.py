@@ -109,6 +109,14 @@ def location_dim_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _loaded_dimension(spark, source_dir, "dim_location", "ship_locations")
 
 
+def calendar_extension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store dim_date and extend it by whole years up to the latest real order date."""
+    warehouse = _fresh_warehouse(spark, "calendar")
+    warehouse.load_dates(1)
+    warehouse.extend_calendar(read_order_lines(spark, source_dir))
+    return warehouse.table("dim_date")
+
+
 def fact_orders_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the dimensions, then fact_orders: accepted distinct lines of both feeds, keyed and priced, with line IDs."""
     return _loaded_warehouse(spark, source_dir).table("fact_orders")
@@ -437,6 +445,19 @@ def order_status_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_status.kept_revenue(warehouse.table("fact_orders"), warehouse.table("order_status"))
 
 
+def month_close_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close all months of a stored warehouse: late lines, cancellations and refunds stand in the month they arrived."""
+    warehouse = _loaded_warehouse(spark, source_dir)
+    warehouse.load_order_status(read_feed(spark, source_dir, "order_status"))
+    warehouse.close_months()
+    return warehouse.table("revenue_ledger")
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's revenue change to the year before, split into range, volume, price and discount effects."""
+    return products.revenue_change_drivers(star(spark, source_dir))
+
+
 def place_match_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidates for the place of fact lines without one, whose ship-to text may differ in case or outer spaces."""
     return products.place_match_repair(star(spark, source_dir))

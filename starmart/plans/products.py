@@ -258,3 +258,43 @@ def region_category_subtotals(star: Star) -> DataFrame:
         level.alias("level"), "region", "category", as_long("lines").alias("lines"),
         as_long("orders").alias("orders"), money_out("net").alias("net_revenue"),
     )
+
+
+def revenue_change_drivers(star: Star) -> DataFrame:
+    """Why each category's revenue differs from the year before, in exact amounts that add up to the change.
+
+    Products sold in one of the two years only are new or dropped. For the
+    others, volume is the change in units at the earlier gross revenue per
+    unit, rounded to cents; discount is what less discounting added; price is
+    the rest.
+    """
+    total, whole = T.DecimalType(28, 2), T.DecimalType(36, 0)
+    sold = star.with_date(star.with_product(cols=["product_key", "category"]), ["date_key", "year"])
+    yearly = sold.groupBy("product_key", "category", "year").agg(
+        F.sum("net_revenue").alias("net"), F.sum("gross_revenue").alias("gross"), F.sum("quantity").alias("units")
+    )
+    # Each year's sums stand once for the year itself and once as what the next year is compared with.
+    sums = F.struct("net", "gross", "units")
+    now = yearly.select("product_key", "category", "year", sums.alias("now"))
+    before = yearly.select("product_key", "category", (F.col("year") + 1).alias("year"), sums.alias("before"))
+    pairs = now.unionByName(before, allowMissingColumns=True).groupBy("product_key", "category", "year").agg(
+        F.max("now").alias("now"), F.max("before").alias("before")
+    )
+    years = F.col("year").between(star.calendar[0].year + 1, star.calendar[1].year)
+    grown = (F.col("before.gross") * 100).cast(whole) * (F.col("now.units") - F.col("before.units"))
+    units = F.abs("before.units")
+    # Whole cents, halves away from zero; the division is one of whole numbers, so nothing is rounded twice.
+    cents = F.call_function("div", F.abs(grown).cast(whole) * 2 + units, units * 2) * F.signum(grown).cast("int") * F.signum("before.units").cast("int")
+    volume = F.when(F.col("before.units") != 0, cents.cast(whole) / 100).otherwise(F.lit(0)).cast(total)
+    discount = (F.col("before.gross") - F.col("before.net")) - (F.col("now.gross") - F.col("now.net"))
+    both = F.col("now").isNotNull() & F.col("before").isNotNull()
+    effects = pairs.where(years).select(
+        "year", "category", F.col("before.net").alias("prev_revenue"), F.col("now.net").alias("revenue"),
+        F.when(F.col("before").isNull(), F.col("now.net")).alias("new_products"),
+        F.when(F.col("now").isNull(), -F.col("before.net")).alias("dropped_products"),
+        F.when(both, volume).alias("volume"),
+        F.when(both, F.col("now.net") - F.col("before.net") - volume - discount).alias("price"),
+        F.when(both, discount).alias("discount"),
+    )
+    amounts = effects.columns[2:]
+    return effects.groupBy("year", "category").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(total).alias(c) for c in amounts])

@@ -36,6 +36,7 @@ from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators.dedup import first_rows
 from starmart.operators.numbering import max_key
+from starmart.plans import order_status
 from starmart.session import checkpoint_dir
 from starmart.sources.feeds import FRACTION, MONEY, ORDER_LINES_SCHEMA, ORDER_STATUS_SCHEMA, read_feed, read_order_lines
 from starmart.star import BROADCAST_ROW_LIMIT, Star
@@ -97,6 +98,15 @@ SCHEMAS: dict[str, T.StructType] = {
     # Messages about orders, and those whose order has no fact line yet.
     "order_status": ORDER_STATUS_SCHEMA,
     "order_status_aside": ORDER_STATUS_SCHEMA,
+    # Changes of kept revenue, posted in the month that brought them.
+    "revenue_ledger": T.StructType(
+        [
+            T.StructField("order_month", T.DateType()),
+            T.StructField("posted_month", T.DateType()),
+            T.StructField("orders", T.LongType()),
+            T.StructField("amount", order_status.TOTAL),
+        ]
+    ),
 }
 
 LOG_SCHEMA = T.StructType(
@@ -124,6 +134,7 @@ PUBLIC_COLUMNS = {
     "fact_quarantine": facts.QUARANTINE_COLUMNS,
     "order_status": ORDER_STATUS_SCHEMA.fieldNames(),
     "order_status_aside": ORDER_STATUS_SCHEMA.fieldNames(),
+    "revenue_ledger": ["order_month", "posted_month", "orders", "amount"],
 }
 
 
@@ -310,6 +321,18 @@ class Warehouse:
         added = new.count()
         self._commit(load_id, "dim_date", days, added, 0, adds=[self._write("dim_date", new)] if added else [])
 
+    def extend_calendar(self, order_lines: DataFrame) -> None:
+        """Append whole years to dim_date until it holds every day on which something was ordered.
+
+        A date later than the day its line was ingested is a mistake and doesn't count.
+        """
+        end = self.stored("dim_date").agg(F.max("date_key")).first()[0]
+        real = F.col("order_date") <= F.col("ingested_at").cast("date")
+        latest = order_lines.where(real).agg(F.max("order_date")).first()[0]
+        if latest is not None and (end is None or latest > end):
+            start = end + dt.timedelta(days=1) if end else dims.DEFAULT_CALENDAR[0]
+            self.load_dates(self._new_load_id(), (start, dt.date(latest.year, 12, 31)))
+
     def _classified(self, lines: DataFrame, known: dict[str, DataFrame] | None = None) -> DataFrame:
         """Lines with the keys of the stored dimensions and the rule that they break, derived once.
 
@@ -402,6 +425,35 @@ class Warehouse:
             raise LoadStopped("stopped after writing order_status, before committing it")
         self._commit(self._new_load_id(), "order_status", sum(numbers.values()), *numbers.values(), adds=adds, removes=aside)
 
+    def close_months(self, before: dt.date | None = None, stop_before_commit: bool = False) -> None:
+        """Post to the revenue ledger what each month's arrivals changed, for the months not closed yet.
+
+        ``before`` is the first month that stays open; without it all months
+        with arrivals are closed. Load the lines and messages of a month
+        before closing it: a closed month is never posted again. Only orders
+        with arrivals since the last close are read whole.
+        """
+        lines = self.stored("fact_orders", lineage=True)
+        messages = self.stored("order_status").unionByName(self.stored("order_status_aside"))
+        arrivals = lines.select("order_id", "ingested_at").unionByName(messages.select("order_id", "ingested_at"))
+        if before is None:
+            latest = arrivals.agg(F.max("ingested_at")).first()[0]
+            if latest is None:
+                return
+            before = latest.date().replace(day=1) + dt.timedelta(days=31)
+        end = dt.datetime(before.year, before.month, 1)
+        closed = max((r.high_ingested_at for r in self._committed() if r.step == "revenue_ledger"), default=dt.datetime.min)
+        if end <= closed:
+            return
+        fresh = arrivals.where((F.col("ingested_at") >= zoneless(closed)) & (F.col("ingested_at") < zoneless(end))).select("order_id").distinct()
+        known = [df.where(F.col("ingested_at") < zoneless(end)).join(fresh, "order_id", "left_semi") for df in (lines, messages)]
+        posted = self._materialise(order_status.monthly_changes(*known).where(F.col("posted_month").cast("timestamp_ntz") >= zoneless(closed)))
+        number = posted.count()
+        adds = [self._write("revenue_ledger", posted.coalesce(1))] if number else []
+        if stop_before_commit:
+            raise LoadStopped("stopped after writing revenue_ledger, before committing it")
+        self._commit(self._new_load_id(), "revenue_ledger", number, number, 0, high_ingested=end, adds=adds)
+
     # Upkeep --------------------------------------------------------------
     def data_files(self, name: str) -> int:
         """Parquet files in the folder of table ``name``, whether the table needs them or not."""

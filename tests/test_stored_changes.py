@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import facts
-from starmart.plans import order_status, pricing
+from starmart.plans import order_status, pricing, products as product_reports
 from starmart.sources.feeds import FEED_SCHEMAS, tagged_order_lines
 from starmart.star import Star
 from starmart.warehouse import STEPS, LoadStopped, Warehouse
@@ -194,3 +194,69 @@ def test_overlapping_price_entries_never_double_a_line(spark):
         (3, "error", None), (4, "promotion", "Spring"), (5, "promotion", "June"), (6, "error", None),
         (7, "unlisted", None), (8, "unlisted", None), (9, "unlisted", None),
     ]
+
+
+def test_closed_months_never_change_and_corrections_stand_where_they_arrive(spark, warehouse):
+    def message(event, order, status, at, amount=None):
+        return {"event_id": event, "order_id": order, "status": status, "refund_amount": amount, "occurred_at": day(at), "ingested_at": day(at)}
+
+    def ledger():
+        return {tuple(r) for r in warehouse.table("revenue_ledger").collect()}
+
+    january, february, march, april = (dt.date(2024, n, 1) for n in range(1, 5))
+    zero = D("0.00")
+    warehouse.close_months()
+    assert ledger() == set()
+    warehouse.load_facts(lines(spark, ("O1", "C1", "P1", 1, zero), ("O2", "C1", "P1", 2, zero), ("O3", "C1", "P1", 40, zero)), 2)
+    warehouse.close_months(before=february)
+    first = {(january, january, 2, D("20.00"))}
+    assert ledger() == first
+    # In February O1 is cancelled and O2 refunded in part; in March O1 comes back, and O3 is cancelled and reinstated.
+    warehouse.load_order_status(feed(spark, "order_status", [
+        message(1, "O1", "cancelled", 35), message(2, "O2", "refunded", 36, D("2.50")), message(3, "O1", "reinstated", 65),
+        message(4, "O3", "cancelled", 66), message(5, "O3", "reinstated", 67),
+    ]))
+    with pytest.raises(LoadStopped):
+        warehouse.close_months(before=march, stop_before_commit=True)
+    assert ledger() == first
+    second = first | {(january, february, 2, D("-12.50")), (february, february, 1, D("10.00"))}
+    for _ in range(2):
+        warehouse.close_months(before=march)
+        assert ledger() == second
+    warehouse.close_months()
+    assert ledger() == second | {(january, march, 1, D("10.00"))}
+    kept = order_status.kept_revenue(warehouse.table("fact_orders"), warehouse.table("order_status"))
+    assert sum(r.kept_revenue for r in kept.collect()) == sum(amount for *_, amount in ledger())
+    warehouse.close_months(before=april)
+    assert len(ledger()) == 4
+
+
+def test_the_calendar_grows_by_whole_years_for_real_orders_only(spark, warehouse):
+    warehouse.load_dates(2)
+    days = warehouse.table("dim_date").count()
+    known = lines(spark, ("O1", "C1", "P1", 400, D("0.00")))
+    warehouse.extend_calendar(known.withColumn("order_date", F.lit(dt.date(2031, 5, 5))))
+    assert warehouse.table("dim_date").count() == days
+    for _ in range(2):
+        warehouse.extend_calendar(known)
+        found = warehouse.table("dim_date").agg(F.max("date_key"), F.count("*"), F.count_distinct("date_key")).first()
+        assert tuple(found) == (dt.date(2025, 12, 31), days + 365, days + 365)
+
+
+def test_revenue_changes_are_explained_product_by_product(spark):
+    # Product, year, units, gross revenue, net revenue.
+    sold = [(1, 2021, 3, "10.00", "9.00"), (1, 2022, 4, "16.00", "15.50"), (2, 2021, 1, "5.00", "5.00"), (3, 2022, 1, "7.00", "6.00"),
+            (4, 2021, 0, "0.00", "0.00"), (4, 2022, 2, "8.00", "8.00"), (5, 2021, 8, "0.20", "0.20"), (5, 2022, 7, "0.20", "0.20")]
+    sales = spark.createDataFrame(
+        [(p, dt.date(year, 6, 1), units, D(gross), D(net)) for p, year, units, gross, net in sold],
+        "product_key long, date_key date, quantity int, gross_revenue decimal(18,2), net_revenue decimal(18,2)",
+    )
+    catalogue = spark.createDataFrame([(p, "AB"[p == 5]) for p in range(1, 6)], "product_key long, category string")
+    days = sales.select("date_key", F.year("date_key").alias("year")).distinct()
+    found = product_reports.revenue_change_drivers(Star.from_tables(None, catalogue, None, days, sales)).collect()
+    by_row = {(r.year, r.category): tuple(r)[2:] for r in found}
+    assert by_row[2022, "A"] == tuple(map(D, ("14.00", "29.50", "6.00", "-5.00", "3.33", "10.67", "0.50")))
+    # 20 cents over 8 units: one unit less is 2.5 cents, rounded away from zero.
+    assert by_row[2022, "B"] == tuple(map(D, ("0.20", "0.20", "0.00", "0.00", "-0.03", "0.03", "0.00")))
+    for prev, revenue, *effects in by_row.values():
+        assert sum(effects) == revenue - prev
