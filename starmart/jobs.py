@@ -640,6 +640,37 @@ def warehouse_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.row_counts().join(files, F.col("table_name") == F.col("name")).drop("name")
 
 
+def order_lines_withdrawal(spark: SparkSession, source_dir: str, start: dt.datetime = dt.datetime(2023, 11, 1),
+                           stop: dt.datetime = dt.datetime(2023, 12, 1)) -> DataFrame:
+    """Store a warehouse, then take out what was ingested from ``start`` to before ``stop``; the fact lines that remain."""
+    warehouse = _loaded_warehouse(spark, source_dir)
+    warehouse.withdraw_lines(read_order_lines(spark, source_dir), start, stop)
+    columns = facts.FACT_COLUMNS
+    return warehouse.stored("fact_orders", lineage=True).select(*columns[:2], "line_no", *columns[2:])
+
+
+def sales_summary_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load lines in three parts as they were ingested, and bring the stored summary of daily sales up to date after each."""
+    warehouse = _fresh_warehouse(spark, "sales-summary")
+    try:
+        warehouse.load(source_dir, stop_after="dim_date")
+    except LoadStopped:
+        pass
+    lines = read_order_lines(spark, source_dir)
+    first, last = lines.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    for cutoff in [] if first is None else [first + (last - first) / 3, first + (last - first) * 2 / 3, None]:
+        warehouse.append_facts_incremental(lines, cutoff)
+        warehouse.refresh_sales_summary()
+    return warehouse.table("sales_summary")
+
+
+def customer_data_retention(spark: SparkSession, source_dir: str, limit: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Store a warehouse and blank the personal data of customers who ordered only before ``limit``; dim_customer afterwards."""
+    warehouse = _loaded_warehouse(spark, source_dir)
+    warehouse.erase_dormant_customers(limit)
+    return warehouse.table("dim_customer")
+
+
 def warehouse_sql_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store a warehouse, open it again by its folder, and let SQL read every fact line with its dimensions."""
     stored = _loaded_warehouse(spark, source_dir)

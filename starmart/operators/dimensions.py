@@ -55,6 +55,16 @@ def valid_rows(feed: DataFrame, required: Sequence[str]) -> DataFrame:
     return feed.filter(all_present(required))
 
 
+def without_personal_data(customers: DataFrame, erased: Column) -> DataFrame:
+    """Customers with name, email, age group and gender blanked where ``erased`` is true.
+
+    The name is never NULL in the dimension, so it becomes ``erased``.
+    """
+    known = ~F.coalesce(erased, F.lit(False))
+    blank = {"full_name": F.lit("erased"), "email": F.lit(None), "age_group": F.lit(None), "gender": F.lit(None)}
+    return customers.withColumns({name: F.when(known, F.col(name)).otherwise(value) for name, value in blank.items()})
+
+
 def feed_winners(feed: DataFrame, required: Sequence[str], natural_key: Sequence[str]) -> DataFrame:
     """Per natural key, the first valid feed row by ``(batch_id, row_in_batch)``."""
     return first_rows(valid_rows(feed, required), natural_key, FEED_ORDER)

@@ -36,7 +36,7 @@ from starmart.operators import dimensions as dims
 from starmart.operators import facts
 from starmart.operators.dedup import first_rows
 from starmart.operators.numbering import max_key
-from starmart.plans import order_status
+from starmart.plans import order_status, sales_summary
 from starmart.session import checkpoint_dir
 from starmart.sources.feeds import FRACTION, MONEY, ORDER_LINES_SCHEMA, ORDER_STATUS_SCHEMA, read_feed, read_order_lines
 from starmart.star import BROADCAST_ROW_LIMIT, Star
@@ -107,8 +107,14 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("amount", order_status.TOTAL),
         ]
     ),
+    # Daily sales, and the orders that each of its rows has counted.
+    "sales_summary": sales_summary.SUMMARY_SCHEMA,
+    "sales_summary_orders": sales_summary.ORDERS_SCHEMA,
 }
 
+# Tables stored month by month, so that a change rewrites only its own months.
+MONTHLY = ["sales_summary", "sales_summary_orders"]
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.IntegerType()),
@@ -122,6 +128,10 @@ LOG_SCHEMA = T.StructType(
         # Folders below the root that the step adds to the tables, and those that it takes out.
         T.StructField("added", T.ArrayType(T.StringType())),
         T.StructField("removed", T.ArrayType(T.StringType())),
+        # Start of a withdrawn period, which ends before ``high_ingested_at``.
+        T.StructField("low_ingested_at", T.TimestampNTZType()),
+        # Largest order line ID given or read so far.
+        T.StructField("high_line_id", T.LongType()),
     ]
 )
 
@@ -135,6 +145,8 @@ PUBLIC_COLUMNS = {
     "order_status": ORDER_STATUS_SCHEMA.fieldNames(),
     "order_status_aside": ORDER_STATUS_SCHEMA.fieldNames(),
     "revenue_ledger": ["order_month", "posted_month", "orders", "amount"],
+    "sales_summary": sales_summary.SUMMARY_SCHEMA.fieldNames(),
+    "sales_summary_orders": sales_summary.ORDERS_SCHEMA.fieldNames(),
 }
 
 
@@ -153,12 +165,26 @@ ROWS_PER_FILE = 5_000_000
 # The log entry with which a load of all tables begins.
 WHOLE_LOAD = "whole_load"
 
+# The log entry that takes a period of ingestion out of the stored lines.
+WITHDRAWAL = "withdrawal"
+
 
 def zoneless(moment: dt.datetime) -> Column:
     """A literal without a time zone, whatever zone the machine or the session is in."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def ingested_within(start: dt.datetime, stop: dt.datetime) -> Column:
+    """Whether a row was ingested from ``start`` to before ``stop``; never NULL."""
+    at = F.col("ingested_at")
+    return at.isNotNull() & (at >= zoneless(start)) & (at < zoneless(stop))
+
+
+def calendar_month(day: str) -> Column:
+    """Month of a date as text, which names a folder of a monthly table."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -207,13 +233,30 @@ class Warehouse:
 
     def stored(self, name: str, lineage: bool = False) -> DataFrame:
         """Committed rows of table ``name``; with ``lineage`` also the columns that aren't public."""
-        folders = self._sets(name)
-        if folders:
-            df = self.spark.read.schema(SCHEMAS[name]).parquet(*map(self.path, folders))
-        else:
-            df = self.spark.createDataFrame([], SCHEMAS[name])
+        df = self._read(name, self._sets(name))
+        if name in ("fact_orders", "fact_quarantine"):
+            df = self._not_withdrawn(df)
         return df if lineage else df.select(*PUBLIC_COLUMNS[name])
 
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(*map(self.path, folders))
+        return self.spark.createDataFrame([], SCHEMAS[name])
+
+    def _withdrawn_periods(self) -> list[tuple[dt.datetime, dt.datetime]]:
+        return [(r.low_ingested_at, r.high_ingested_at) for r in self._committed() if r.step == WITHDRAWAL]
+
+    def _not_withdrawn(self, lines: DataFrame) -> DataFrame:
+        """Lines that were ingested outside all withdrawn periods; Parquet skips row groups by this filter."""
+        for period in self._withdrawn_periods():
+            lines = lines.where(~ingested_within(*period))
+        return lines
+
+    def _last_line_id(self) -> int:
+        """The largest order line ID ever given, also if its line has been withdrawn."""
+        noted = max((r.high_line_id or 0 for r in self._committed()), default=0)
+        return max(noted, max_key(self.stored("fact_orders"), "order_line_id"))
+
     def table(self, name: str) -> DataFrame:
         """The committed contents of a star table, with its public columns."""
         return self.stored(name)
@@ -249,12 +292,32 @@ class Warehouse:
         rows.select(*SCHEMAS[name].fieldNames()).write.parquet(self.path(folder))
         return folder
 
+    def _write_months(self, name: str, rows: DataFrame) -> list[str]:
+        """Write materialised rows of a monthly table: one new folder for each month that they have."""
+        folder, columns = f"{name}/{uuid.uuid4().hex}", SCHEMAS[name].fieldNames()
+        by_month = rows.select(*columns, calendar_month("date_key").alias("month"))
+        folders = [f"{folder}/month={row.month}" for row in by_month.select("month").distinct().collect()]
+        if folders:
+            # Ranges keep a month in few files, and split one that is too large for a task.
+            by_month.repartitionByRange("month", *columns).write.partitionBy("month").parquet(self.path(folder))
+            self._written.update(folders)
+        return folders
+
+    def _months(self, name: str) -> dict[str, list[str]]:
+        """Folders of a monthly table by month."""
+        found: dict[str, list[str]] = {}
+        for folder in self._sets(name):
+            found.setdefault(folder.rpartition("month=")[2], []).append(folder)
+        return found
+
     def _commit(self, load_id: int, step: str, read: int, added: int, rejected: int,
                 high_batch: int | None = None, high_ingested: dt.datetime | None = None,
-                adds: list[str] | None = None, removes: list[str] | None = None) -> None:
+                adds: list[str] | None = None, removes: list[str] | None = None,
+                low_ingested: dt.datetime | None = None, high_line: int | None = None) -> None:
         record = self.spark.createDataFrame(
             [(load_id, step, read, added, rejected, high_batch, high_ingested,
-              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), adds or [], removes or [])],
+              dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), adds or [], removes or [],
+              low_ingested, high_line)],
             LOG_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(self.path("_load_log"))
@@ -359,7 +422,8 @@ class Warehouse:
         """Append accepted new lines to fact_orders and rejected new lines to the quarantine.
 
         Lines whose ``(order_id, line_no)`` is already stored or quarantined
-        by an earlier load are skipped, whatever copy of them arrives now.
+        by an earlier load are skipped, whatever copy of them arrives now, and
+        so are rows of withdrawn periods.
         ``known`` as in ``release_quarantine``.
         """
         low, high = ingested_range
@@ -367,6 +431,7 @@ class Warehouse:
             order_lines = order_lines.filter(F.col("ingested_at") > zoneless(low))
         if high is not None:
             order_lines = order_lines.filter(F.col("ingested_at") <= zoneless(high))
+        order_lines = self._not_withdrawn(order_lines)
         seen = (
             self.stored("fact_orders", lineage=True).select(*facts.LINE_KEY)
             .unionByName(self.stored("fact_quarantine").select(*facts.LINE_KEY))
@@ -381,7 +446,7 @@ class Warehouse:
 
     def _write_lines(self, classified: DataFrame, rows_bound: int) -> tuple[list[str], int, int]:
         """Write accepted lines with new line IDs, and rejected ones: the folders and both numbers of lines."""
-        accepted = facts.with_line_ids(facts.accepted_lines(classified), max_key(self.stored("fact_orders"), "order_line_id"), rows_bound)
+        accepted = facts.with_line_ids(facts.accepted_lines(classified), self._last_line_id(), rows_bound)
         rejected = classified.filter(F.col("reason").isNotNull())
         numbers = accepted.count(), rejected.count()
         tables = zip(("fact_orders", "fact_quarantine"), (accepted, rejected), numbers, strict=True)
@@ -406,6 +471,33 @@ class Warehouse:
             self._commit(self._new_load_id(), "release", number, added, rejected, adds=adds, removes=waiting)
         return released
 
+    def withdraw_lines(self, order_lines: DataFrame, start: dt.datetime, stop: dt.datetime, stop_before_commit: bool = False) -> None:
+        """Take all lines ingested from ``start`` to before ``stop`` back out, accepted and quarantined ones, for good.
+
+        ``order_lines`` are the feeds' rows: a line that was also sent outside
+        the period comes back as its earliest other copy, under a new line ID.
+        One log record names the period and adds those lines. From then on
+        readers skip stored lines of the period, and loads skip such rows. No
+        file is rewritten; ``compact`` drops the lines when it merges theirs.
+        The sales summary follows with its next refresh. Closed months of the
+        revenue ledger stay as they are.
+        """
+        if (start, stop) in self._withdrawn_periods():
+            return
+        withdrawn = self._materialise(
+            self.stored("fact_orders", lineage=True).select(*facts.LINE_KEY, "ingested_at")
+            .unionByName(self.stored("fact_quarantine").select(*facts.LINE_KEY, "ingested_at"))
+            .where(ingested_within(start, stop)).select(*facts.LINE_KEY)
+        )
+        others = self._not_withdrawn(order_lines).where(~ingested_within(start, stop)).join(withdrawn, facts.LINE_KEY, "left_semi")
+        classified = self._classified(facts.distinct_lines(others))
+        last = self._last_line_id()
+        adds, added, rejected = self._write_lines(classified, classified.count())
+        if stop_before_commit:
+            raise LoadStopped("stopped after writing the lines that come back, before committing the withdrawal")
+        self._commit(self._new_load_id(), WITHDRAWAL, withdrawn.count(), added, rejected, high_ingested=stop, adds=adds,
+                     low_ingested=start, high_line=last + added)
+
     def load_order_status(self, feed: DataFrame, stop_before_commit: bool = False) -> None:
         """Store each new message about an order once, whatever the order in which messages arrive.
 
@@ -454,16 +546,80 @@ class Warehouse:
             raise LoadStopped("stopped after writing revenue_ledger, before committing it")
         self._commit(self._new_load_id(), "revenue_ledger", number, number, 0, high_ingested=end, adds=adds)
 
+    def refresh_sales_summary(self, stop_before_commit: bool = False) -> None:
+        """Add the fact lines stored since the last refresh to the daily sales summary.
+
+        Line IDs only grow, so the last one summed tells which lines are new.
+        An order counts once in a row, however many refreshes its lines take:
+        the orders already counted are stored beside the summary, and only
+        those of months with new lines are read. Other months keep their
+        files. After a withdrawal of lines the summary is built anew.
+        """
+        withdrawn = max((r.load_id for r in self._committed() if r.step == WITHDRAWAL), default=0)
+        summed = max((r.high_line_id for r in self._committed() if r.step == "sales_summary" and r.load_id > withdrawn), default=None)
+        new = self._materialise(self.star_lines().where(F.col("order_line_id") > (summed or 0)).select(
+            *sales_summary.ROW, "order_line_id", "order_id", "quantity", "net_revenue", "profit", "is_returned"
+        ))
+        if summed is not None and new.isEmpty():
+            return
+        touched = {row[0] for row in new.select(calendar_month("date_key")).distinct().collect()}
+        former = {
+            name: [] if summed is None else [folder for month, folders in self._months(name).items() if month in touched for folder in folders]
+            for name in MONTHLY
+        }
+        orders = self._materialise(sales_summary.uncounted_orders(new, self._read("sales_summary_orders", former["sales_summary_orders"])))
+        summary = self._materialise(sales_summary.with_new_lines(self._read("sales_summary", former["sales_summary"]), new, orders))
+        adds = self._write_months("sales_summary", summary) + self._write_months("sales_summary_orders", orders)
+        removes = former["sales_summary"] if summed is not None else [folder for name in MONTHLY for folder in self._sets(name)]
+        if stop_before_commit:
+            raise LoadStopped("stopped after writing sales_summary, before committing it")
+        number = new.count()
+        self._commit(self._new_load_id(), "sales_summary", number, number, 0, adds=adds, removes=removes, high_line=max_key(new, "order_line_id"))
+
+    def erase_dormant_customers(self, limit: dt.date, since: dt.date = dims.DEFAULT_CALENDAR[0], stop_before_commit: bool = False) -> list[str]:
+        """Blank the personal data of customers whose orders all date from ``since`` to before ``limit``.
+
+        Customers without fact lines, or with a line whose date is missing or
+        outside that range, are left alone. Blanked ones keep their keys, ID
+        and loyalty tier, so reports don't change, and later deliveries never
+        fill them again. Former files are removed at once if this object wrote
+        them; don't call this while others read ``dim_customer``. Returned are
+        the folders with former rows that other runs wrote: remove these by
+        hand. A call after a stop finishes the work.
+        """
+        past = F.col("date_key").isNotNull() & (F.col("date_key") >= F.lit(since)) & (F.col("date_key") < F.lit(limit))
+        dormant = self.stored("fact_orders").groupBy("customer_key").agg(F.bool_and(past).alias("_dormant"))
+        customers = self.stored("dim_customer")
+        blanked = self._materialise(dims.without_personal_data(customers.join(dormant, "customer_key", "left"), F.col("_dormant")))
+        if not blanked.select(*dims.CUSTOMER_COLUMNS).exceptAll(customers).isEmpty():
+            former, number = self._sets("dim_customer"), blanked.count()
+            written = self._write("dim_customer", blanked)
+            if stop_before_commit:
+                raise LoadStopped("stopped after writing dim_customer, before committing it")
+            self._commit(self._new_load_id(), "erase", number, 0, 0, adds=[written], removes=former)
+        self.remove_leftovers()
+        return self.leftovers("dim_customer")
+
     # Upkeep --------------------------------------------------------------
-    def data_files(self, name: str) -> int:
-        """Parquet files in the folder of table ``name``, whether the table needs them or not."""
+    def _file_paths(self, name: str) -> DataFrame:
+        """``path`` of each Parquet file in the folder of table ``name``, whether the table needs it or not."""
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
         try:
-            return files.load(self.path(name)).select("path").count()
+            return files.load(self.path(name)).select("path")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return 0
+            return self.spark.createDataFrame([], "path string")
+
+    def data_files(self, name: str) -> int:
+        """Number of Parquet files in the folder of table ``name``, whether the table needs them or not."""
+        return self._file_paths(name).count()
+
+    def leftovers(self, name: str) -> list[str]:
+        """Folders below that of table ``name`` whose files no committed row comes from."""
+        below = F.substring_index(F.regexp_replace("path", "/[^/]*$", ""), f"/{name}/", -1)
+        found = {f"{name}/{row[0]}" for row in self._file_paths(name).select(below).distinct().collect()}
+        return sorted(map(self.path, found - set(self._sets(name))))
 
     def compact(self, stop_before_commit: bool = False) -> None:
         """Merge each table's files into as few as its rows need, in the order of its key.
@@ -471,7 +627,14 @@ class Warehouse:
         A merged table replaces its former folders in one commit; readers see
         the one or the other. The former files stay until ``remove_leftovers``.
         """
+        for name in MONTHLY:
+            crowded = [folder for folders in self._months(name).values() if len(folders) > 1 for folder in folders]
+            if crowded:
+                merged = self._write_months(name, self._read(name, crowded))
+                self._commit(self._new_load_id() - 1, f"compact_{name}", 0, 0, 0, adds=merged, removes=crowded)
         for name, schema in SCHEMAS.items():
+            if name in MONTHLY:
+                continue
             folders = self._sets(name)
             rows = self.stored(name, lineage=True)
             needed = max(1, -(-rows.count() // ROWS_PER_FILE))
@@ -663,7 +826,7 @@ class Warehouse:
                 self.spark, self.stored("dim_customer"), self.stored("dim_product"),
                 self.stored("dim_location"), n_orders, first_order_no, seed, date_range, small,
             )
-            start = max_key(self.stored("fact_orders"), "order_line_id")
+            start = self._last_line_id()
             numbered = synthetic.number_synthetic_lines(lines, start, n_orders).withColumns({
                 "ingested_at": F.lit(None).cast(T.TimestampNTZType()),
                 "source": F.lit("synthetic"),

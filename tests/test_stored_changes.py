@@ -260,3 +260,96 @@ def test_revenue_changes_are_explained_product_by_product(spark):
     assert by_row[2022, "B"] == tuple(map(D, ("0.20", "0.20", "0.00", "0.00", "-0.03", "0.03", "0.00")))
     for prev, revenue, *effects in by_row.values():
         assert sum(effects) == revenue - prev
+
+
+def test_withdrawn_lines_never_return_but_their_other_copies_do(spark, warehouse):
+    zero = D("0.00")
+    given = lines(
+        spark, ("O1", "C1", "P1", 1, zero), ("O2", "C1", "P1", 3, zero), ("O3", "C1", "P1", 4, zero), ("O3", "C1", "P1", 9, zero),
+        ("O4", "C9", "P1", 4, zero), ("O5", "C9", "P1", 3, zero), ("O5", "C1", "P1", 7, zero), ("O6", "C1", "P1", 5, zero),
+    )
+    warehouse.load_facts(given, 2)
+    assert (orders(warehouse), orders(warehouse, "fact_quarantine")) == (["O1", "O2", "O3", "O6"], ["O4", "O5"])
+    with pytest.raises(LoadStopped):
+        warehouse.withdraw_lines(given, day(3), day(5), stop_before_commit=True)
+    assert orders(warehouse) == ["O1", "O2", "O3", "O6"]
+    # IDs 1 to 4 were O1, O2, O3 and O6; O5 and O3 come back in the order of their other copies.
+    expected = {"O1": 1, "O6": 4, "O5": 5, "O3": 6}
+
+    def stored():
+        assert warehouse.table("fact_quarantine").count() == 0
+        return {r.order_id: r.order_line_id for r in warehouse.table("fact_orders").collect()}
+
+    for _ in range(2):
+        warehouse.withdraw_lines(given, day(3), day(5))
+        assert stored() == expected
+        warehouse.load_facts(given, warehouse._new_load_id())
+        assert stored() == expected
+    warehouse.compact()
+    assert warehouse._read("fact_orders", warehouse._sets("fact_orders")).count() == 4
+    # The largest ID is withdrawn, and not given again.
+    warehouse.withdraw_lines(given, day(9), day(10))
+    warehouse.load_facts(lines(spark, ("O7", "C1", "P1", 12, zero)), warehouse._new_load_id())
+    assert stored() == {"O1": 1, "O6": 4, "O5": 5, "O7": 7}
+
+
+def test_the_sales_summary_follows_new_lines_only(spark, warehouse):
+    def summary():
+        return {r.date_key: (r.lines, r.orders, r.units, r.net_revenue, r.region) for r in warehouse.table("sales_summary").collect()}
+
+    zero, january, february = D("0.00"), day(1).date(), day(40).date()
+    second = lines(spark, ("O1", "C1", "P1", 2, zero)).withColumns({"line_no": F.lit(2), "order_date": F.lit(january)})
+    undated = lines(spark, ("O4", "C1", "P1", 3, zero)).withColumn("order_date", F.lit(None).cast("date"))
+    warehouse.refresh_sales_summary()
+    assert summary() == {}
+    warehouse.load_facts(lines(spark, ("O1", "C1", "P1", 1, zero), ("O2", "C1", "P1", 1, zero), ("O3", "C1", "P1", 40, zero)), 2)
+    warehouse.refresh_sales_summary()
+    one = (1, 1, 2, D("10.00"), None)
+    assert summary() == {january: (2, 2, 4, D("20.00"), None), february: one}
+    months = warehouse._months("sales_summary")
+    warehouse.load_facts(second.unionByName(undated), warehouse._new_load_id())
+    with pytest.raises(LoadStopped):
+        warehouse.refresh_sales_summary(stop_before_commit=True)
+    expected = {january: (3, 2, 6, D("30.00"), None), february: one, None: one}
+    for _ in range(2):
+        warehouse.refresh_sales_summary()
+        assert summary() == expected
+        assert warehouse._months("sales_summary")["2024-02"] == months["2024-02"]
+    warehouse.load_facts(lines(spark, ("O5", "C1", "P1", 1, zero)), warehouse._new_load_id())
+    warehouse.refresh_sales_summary()
+    expected[january] = (4, 3, 8, D("40.00"), None)
+    warehouse.compact()
+    warehouse.remove_leftovers()
+    assert {len(folders) for folders in warehouse._months("sales_summary_orders").values()} == {1}
+    assert summary() == expected
+    warehouse.withdraw_lines(lines(spark), day(2), day(50))
+    warehouse.refresh_sales_summary()
+    assert summary() == {january: (3, 3, 6, D("30.00"), None)}
+    assert warehouse.table("sales_summary_orders").count() == 3
+
+
+def test_customers_who_stopped_ordering_lose_their_personal_data_for_good(spark, warehouse, scratch_dir):
+    zero = D("0.00")
+    given = customers(spark, ("C3", "Three", 0), ("C4", "Four", 0))
+    warehouse.load_dimension("dim_customer", given, 2)
+    impossible = lines(spark, ("O4", "C3", "P1", 1, zero)).withColumn("order_date", F.lit(dt.date(1970, 1, 1)))
+    sold = lines(spark, ("O1", "C1", "P1", 1, zero), ("O2", "C2", "P1", 1, zero), ("O3", "C2", "P1", 9, zero))
+    warehouse.load_facts(sold.unionByName(impossible), 3)
+
+    def names():
+        return {r.customer_id: r.full_name for r in warehouse.table("dim_customer").collect()}
+
+    def names_in_files():
+        return {r[0] for r in spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/dim_customer").select("full_name").collect()}
+
+    with pytest.raises(LoadStopped):
+        warehouse.erase_dormant_customers(day(9).date(), stop_before_commit=True)
+    assert names()["C1"] == "One"
+    expected = {"C1": "erased", "C2": "Two", "C3": "Three", "C4": "Four"}
+    for _ in range(2):
+        assert warehouse.erase_dormant_customers(day(9).date()) == []
+        assert names() == expected
+        assert names_in_files() == set(expected.values())
+        warehouse.load_dimension("dim_customer", customers(spark, ("C1", "One", 0)), warehouse._new_load_id())
+    # Another session may not remove files that this one wrote, and names their folders instead.
+    assert len(Warehouse.open(spark, scratch_dir).erase_dormant_customers(day(20).date())) == 1
