@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,5 +45,13 @@ def order_rollup(
     return per_order.groupBy(*group).agg(*outer)
 
 
+def over_all(amount: str) -> Column:
+    """Total of ``amount`` over all rows, on each of them.
+
+    One task sees every row: only for results as small as the catalogue.
+    """
+    return F.sum(amount).over(Window.partitionBy())
+
+
 def as_long(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast(T.LongType())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.plans.aggregates import as_long
+from starmart.plans.aggregates import as_long, over_all
 from starmart.star import Star
 
 # log2 of the HyperLogLog buckets: relative error about 1.04 / sqrt(2 ** 14), under 1%.
@@ -59,8 +59,8 @@ def approx_order_value_quantiles(star: Star, accuracy: int = 10_000) -> DataFram
 def heavy_hitter_products(star: Star, threshold: float = 0.005) -> DataFrame:
     """Products on at least ``threshold`` of all fact lines, with their line counts."""
     counts = star.lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = star.lines.agg(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("approx_lines") >= F.lit(threshold) * total).orderBy(
+    counts = counts.withColumn("total", over_all("approx_lines"))
+    return counts.filter(F.col("approx_lines") >= F.lit(threshold) * F.col("total")).orderBy(
         F.desc("approx_lines"), "product_key"
     ).select("product_key", as_long("approx_lines").alias("approx_lines"))
 

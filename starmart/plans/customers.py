@@ -61,7 +61,7 @@ def top_customers(star: Star, k: int = 20) -> DataFrame:
     lines = star.with_customer(cols=["customer_key", "customer_id", "loyalty_tier"])
     per = order_rollup(lines, ["customer_key", "customer_id", "loyalty_tier"],
                        {"net": "net_revenue"})
-    total = star.with_customer(cols=["customer_key"]).agg(F.sum("net_revenue")).scalar()
+    total = per.agg(F.sum("net")).scalar()
     top = per.orderBy(F.desc("net"), "customer_id").limit(k)
     rank = F.rank().over(Window.orderBy(F.desc("net")))
     return top.select(

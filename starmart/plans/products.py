@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from starmart.functions.money import money_out, pct_out, ratio_out
 from starmart.operators import facts
 from starmart.operators.numbering import number_globally, running_totals_globally
-from starmart.plans.aggregates import as_long, order_rollup
+from starmart.plans.aggregates import as_long, order_rollup, over_all
 from starmart.session import checkpoint_dir
 from starmart.star import Star
 
@@ -73,9 +73,9 @@ def top_products_per_category(star: Star, k: int = 5) -> DataFrame:
 def pareto_products(star: Star, threshold: float = 80.0) -> DataFrame:
     """Products making up the first ``threshold`` percent of net revenue, with cumulative share."""
     per = product_revenue(star)
-    total = star.with_product(cols=["product_key"]).agg(F.sum("net_revenue")).scalar()
     run = running_totals_globally(per, [F.desc("revenue"), "product_id"], {"cum": "revenue"},
                                   position="position")
+    total = run.agg(F.sum("revenue")).scalar()
     before = (F.col("cum") - F.col("revenue")) * 100
     kept = run.filter(before < F.lit(Decimal(str(threshold))) * total)
     return kept.orderBy("position").select(
@@ -178,13 +178,12 @@ def price_markup_outliers(fact_orders: DataFrame, products: DataFrame,
 def revenue_share_by_category(star: Star) -> DataFrame:
     """Each category's share of net revenue and its profit margin."""
     lines = star.with_product(cols=["product_key", "category"])
-    total = lines.agg(F.sum("net_revenue")).scalar()
     agg = lines.groupBy("category").agg(
         F.sum("net_revenue").alias("net"), F.sum("profit").alias("profit")
     )
-    return agg.orderBy(F.desc("net"), "category").select(
+    return agg.withColumn("total", over_all("net")).orderBy(F.desc("net"), "category").select(
         "category", money_out("net").alias("net_revenue"),
-        pct_out("net", total, 2).alias("revenue_share_pct"),
+        pct_out("net", "total", 2).alias("revenue_share_pct"),
         money_out("profit").alias("profit"),
         pct_out("profit", "net", 2).alias("margin_pct"),
     )

@@ -5,6 +5,7 @@ Layout under ``root``::
     dim_customer/  dim_product/  dim_location/  dim_date/   one folder for each written set of rows
     fact_orders/   fact_quarantine/                         the same
     _load_log/                                              one record per committed step
+    sales_summary/  sales_summary_orders/                  one folder for each written month
     reports/<name>/  exports/fact_monthly/year=/month=/     outputs of reports and exports
 
 Every step of a load (one table) writes its new rows to a folder of their own
@@ -17,6 +18,9 @@ committed; a repeated complete load adds no rows, because dimension loads
 insert only new natural keys and the fact load only lines that are neither
 stored nor quarantined.
 
+A record may also withdraw a period of ingestion: readers then skip the stored
+lines of that period, and loads skip its rows.
+
 All reads and writes go through Spark, so the root may be any shared file
 system the cluster can reach.
 """
