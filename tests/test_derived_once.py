@@ -66,3 +66,12 @@ def test_recommendations_are_the_highest_sums(spark, monkeypatch):
     plain = sums.join(owned.withColumnRenamed("bought", "product_key"), ["customer_key", "product_key"], "left_anti").collect()
     assert {tuple(r)[:2]: pytest.approx(r.score) for r in plain} == {tuple(r)[:2]: r.score for r in best}
     assert len(best) == len(plain) > 1000
+
+
+@pytest.mark.parametrize(("job", "scans"), [
+    # Required columns and repeats are counted in the feed itself.
+    ("star_integrity_summary", 2),
+])
+def test_the_feed_is_read_once_for_its_lines(spark, job, scans):
+    nodes = plan(getattr(jobs, job)(spark, data_dir("sf0.001")))
+    assert nodes.count("/order_lines.parquet") == scans
