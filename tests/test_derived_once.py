@@ -69,6 +69,7 @@ def test_recommendations_are_the_highest_sums(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(("job", "scans"), [
+    ("product_pair_counts", 0),
     # Required columns and repeats are counted in the feed itself.
     ("star_integrity_summary", 2),
 ])
