@@ -53,12 +53,13 @@ def cumulative_revenue_by_year(star: Star) -> DataFrame:
 def monthly_revenue_change_by_year(star: Star) -> DataFrame:
     """Month-over-month change on a true timeline; January compares with December.
 
-    The previous month is looked up by its month index, so a month without
-    lines is a gap (NULL previous revenue), not skipped.
+    The previous row only counts if its month index is one less, so a month
+    without lines is a gap (NULL previous revenue), not skipped.
     """
     monthly = _year_month_sums(star).withColumn("idx", F.col("year") * 12 + F.col("month") - 1)
-    prev = monthly.select((F.col("idx") + 1).alias("idx"), F.col("net").alias("prev"))
-    joined = monthly.join(prev, "idx", "left")
+    # One row per calendar month reaches this window.
+    before = Window.orderBy("idx")
+    joined = monthly.withColumn("prev", F.when(F.lag("idx").over(before) == F.col("idx") - 1, F.lag("net").over(before)))
     change = F.col("net") - F.col("prev")
     return joined.orderBy("year", "month").select(
         "year", "month",
