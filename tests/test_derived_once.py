@@ -69,7 +69,7 @@ def test_recommendations_are_the_highest_sums(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(("job", "scans"), [
-    ("monthly_revenue_change_by_year", 1), ("product_pair_counts", 0),
+    ("monthly_revenue_change_by_year", 1), ("product_pair_counts", 0), ("customer_segments", 0),
     # Required columns and repeats are counted in the feed itself.
     ("star_integrity_summary", 2),
 ])
