@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from starmart import jobs
+from starmart import jobs, session
 from starmart.operators import facts
 from starmart.plans import models
 from starmart.sources.feeds import ORDER_LINES_SCHEMA
@@ -55,6 +55,15 @@ def test_lines_stay_with_their_order_when_customers_are_many(spark, feeds):
     assert nodes.index("Join") < nodes.index("Exchange")
 
 
+def test_more_lines_are_shared_by_more_tasks(feeds, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    lines, *dimensions = feeds
+    found = facts.resolve_distinct_lines(lines, *dimensions, rows=60)
+    plain = facts.resolve_keys(facts.distinct_lines(lines), *dimensions).select(*found.columns)
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+    assert "order_id" in plan(found) and found.rdd.getNumPartitions() == 30
+
+
 def test_recommendations_are_the_highest_sums(spark, monkeypatch):
     # Several blocks and shares, as for a large catalogue.
     monkeypatch.setattr(models, "WEIGHTS_PER_BLOCK", 300)
