@@ -246,11 +246,17 @@ def region_category_subtotals(star: Star) -> DataFrame:
     """Net revenue by region and category with region subtotals and a grand total."""
     lines = star.with_product(star.with_location(cols=["location_key", "region"]),
                               cols=["product_key", "category"])
-    agg = lines.rollup("region", "category").agg(
-        F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("order_id").alias("orders"),
-        F.sum("net_revenue").alias("net"),
+    per_order = lines.groupBy("order_id", "region", "category").agg(F.count(F.lit(1)).alias("lines"), F.sum("net_revenue").alias("net"))
+    # An order counts once in each cell, region and grand total, on its first row there.
+    order = Window.partitionBy("order_id").orderBy("region", "category")
+    within_region = Window.partitionBy("order_id", "region").orderBy("category")
+    first = {"orders": F.lit(True), "region_orders": F.row_number().over(within_region) == 1, "all_orders": F.row_number().over(order) == 1}
+    marked = per_order.withColumns({name: F.when(F.col("order_id").isNotNull() & is_first, 1).otherwise(0) for name, is_first in first.items()})
+    cells = marked.groupBy("region", "category").agg(*(F.sum(name).alias(name) for name in ("lines", "net", *first)))
+    gid = F.grouping_id()
+    agg = cells.rollup("region", "category").agg(
+        gid.alias("gid"), F.sum("lines").alias("lines"), F.sum("net").alias("net"),
+        F.when(gid == 0, F.sum("orders")).when(gid == 1, F.sum("region_orders")).otherwise(F.sum("all_orders")).alias("orders"),
     )
     level = F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "region").otherwise("total")
     return agg.orderBy("gid", "region", "category").select(

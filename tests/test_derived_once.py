@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starmart import jobs, session
 from starmart.operators import facts
-from starmart.plans import models
-from starmart.sources.feeds import ORDER_LINES_SCHEMA
+from starmart.plans import baskets, models, pricing, products
+from starmart.sources.feeds import FEED_SCHEMAS, ORDER_LINES_SCHEMA
+from starmart.star import Star
 
 from .conftest import data_dir
 
@@ -85,3 +88,26 @@ def test_recommendations_are_the_highest_sums(spark, monkeypatch):
 def test_the_feed_is_read_once_for_its_lines(spark, job, scans):
     nodes = plan(getattr(jobs, job)(spark, data_dir("sf0.001")))
     assert nodes.count("/order_lines.parquet") == scans
+
+
+@pytest.fixture(scope="module")
+def shop(spark):
+    """Two orders, the first of which spans two categories and two regions."""
+    day = dt.date(2023, 5, 1)
+    lines = [("A", 1, 1, day, 1, D("10.00")), ("A", 2, 1, day, 1, D("20.00")), ("A", 1, 2, day, 1, D("30.00")), ("B", 1, 1, day, 2, D("40.00"))]
+    return Star.from_tables(
+        None, spark.createDataFrame([(1, "P1", "Toys", D("5.00")), (2, "P2", "Tools", D("6.00"))], "product_key long, product_id string, category string, unit_cost decimal(18,2)"),
+        spark.createDataFrame([(1, "North"), (2, "South")], "location_key long, region string"),
+        spark.createDataFrame([(day, 2023, 5)], "date_key date, year int, month int"),
+        spark.createDataFrame(lines, "order_id string, product_key long, location_key long, date_key date, quantity int, net_revenue decimal(18,2)"),
+    )
+
+
+def test_subtotals_take_sums_and_not_lines(shop):
+    found = products.region_category_subtotals(shop)
+    assert {(r.level, r.region, r.category): (r.lines, r.orders, r.net_revenue) for r in found.collect()} == {
+        ("detail", "North", "Toys"): (2, 2, 50.0), ("detail", "North", "Tools"): (1, 1, 20.0), ("detail", "South", "Toys"): (1, 1, 30.0),
+        ("region", "North", None): (3, 2, 70.0), ("region", "South", None): (1, 1, 30.0), ("total", None, None): (4, 2, 100.0),
+    }
+    expand = [line for line in plan(found).splitlines() if "Expand" in line]
+    assert expand and not any("order_id" in line for line in expand)
