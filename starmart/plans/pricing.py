@@ -15,6 +15,7 @@ from starmart.functions.money import pct_out
 from starmart.operators.dedup import first_rows
 from starmart.operators.dimensions import FEED_ORDER, PRODUCT_REQUIRED, valid_rows
 from starmart.operators import facts
+from starmart.session import dealt_by
 from starmart.star import BROADCAST_ROW_LIMIT, Star
 
 TOTAL = T.DecimalType(28, 2)
@@ -43,6 +44,8 @@ def product_margin_trend(star: Star, product_feed: DataFrame) -> DataFrame:
     dimension. Lines are summed by product and day before they meet the costs.
     """
     lines = star.with_date(star.with_product(cols=["product_key", "product_id", "unit_cost"]), cols=["date_key", "year", "month"])
+    # Once for the sums by day, the costs and the sums by month.
+    lines = dealt_by(lines.select("product_id", "unit_cost", "date_key", "year", "month", "quantity", "net_revenue"), ["product_id"], star.line_rows)
     daily = lines.groupBy("product_id", "unit_cost", "date_key", "year", "month").agg(
         F.sum("quantity").alias("units"), F.sum("net_revenue").alias("net")
     )

@@ -111,3 +111,11 @@ def test_subtotals_take_sums_and_not_lines(shop):
     }
     expand = [line for line in plan(found).splitlines() if "Expand" in line]
     assert expand and not any("order_id" in line for line in expand)
+
+
+def test_margins_share_many_lines_among_tasks(spark, shop, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    costs = spark.createDataFrame([], FEED_SCHEMAS["product_feed"])
+    found = pricing.product_margin_trend(replace(shop, line_rows=60), costs)
+    assert {(r.product_id, r.units, r.cost) for r in found.collect()} == {("P1", 4, D("20.00")), ("P2", 1, D("6.00"))}
+    assert re.search(r"hashpartitioning\(product_id#\d+, 30\)", plan(found))
