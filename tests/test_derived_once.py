@@ -119,3 +119,11 @@ def test_margins_share_many_lines_among_tasks(spark, shop, monkeypatch):
     found = pricing.product_margin_trend(replace(shop, line_rows=60), costs)
     assert {(r.product_id, r.units, r.cost) for r in found.collect()} == {("P1", 4, D("20.00")), ("P2", 1, D("6.00"))}
     assert re.search(r"hashpartitioning\(product_id#\d+, 30\)", plan(found))
+
+
+def test_pairs_share_many_items_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    items = spark.range(60).selectExpr("id DIV 3 AS order_id", "id * id % 7 AS item").distinct()
+    found, plain = baskets.co_occurrences(items, "item", 2, 60), baskets.co_occurrences(items, "item", 2)
+    assert found.count() > 1 and found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+    assert re.search(r"hashpartitioning\(order_id#\d+L, 30\)", plan(found))
