@@ -127,3 +127,16 @@ def test_pairs_share_many_items_among_tasks(spark, monkeypatch):
     found, plain = baskets.co_occurrences(items, "item", 2, 60), baskets.co_occurrences(items, "item", 2)
     assert found.count() > 1 and found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
     assert re.search(r"hashpartitioning\(order_id#\d+L, 30\)", plan(found))
+
+
+def test_loaded_lines_and_rejects_are_stored_together(feeds):
+    lines, *dimensions = feeds
+    classified = facts.classify(facts.resolve_distinct_lines(lines, *dimensions))
+    stored = facts.with_verdicts_and_ids(
+        classified, ["order_line_id", *facts.LINE_KEY, "ingested_at", "date_key", "net_revenue"], ["order_id", "ship_city", "reason"], 10, 5
+    )
+    found = {(r.order_id, r.line_no): (r.order_line_id, r.net_revenue, r.ship_city, r.reason) for r in stored.collect()}
+    assert found == {
+        ("ORD000001", 1): (11, D("8.00"), None, None), ("ORD000001", 2): (12, D("9.00"), None, None),
+        ("ORD000002", 1): (13, None, "Alder", "null_customer"), ("ORD000003", 1): (14, None, "Alder", "unknown_customer"),
+    }
