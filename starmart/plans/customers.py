@@ -26,7 +26,7 @@ from starmart.functions.calendar import month_start, months_between_starts
 from starmart.functions.money import money_out, pct_out, ratio_out
 from starmart.operators.numbering import number_globally
 from starmart.plans.aggregates import as_long, order_rollup
-from starmart.session import checkpoint_dir
+from starmart.session import checkpoint_dir, stored_once
 from starmart.star import Star
 
 
@@ -59,8 +59,8 @@ def top_customers(star: Star, k: int = 20) -> DataFrame:
     the ``k`` rows equal ranks over all customers.
     """
     lines = star.with_customer(cols=["customer_key", "customer_id", "loyalty_tier"])
-    per = order_rollup(lines, ["customer_key", "customer_id", "loyalty_tier"],
-                       {"net": "net_revenue"})
+    # The total and the ranking both need every customer: the lines are derived for them once.
+    per = stored_once(order_rollup(lines, ["customer_key", "customer_id", "loyalty_tier"], {"net": "net_revenue"}))
     total = per.agg(F.sum("net")).scalar()
     top = per.orderBy(F.desc("net"), "customer_id").limit(k)
     rank = F.rank().over(Window.orderBy(F.desc("net")))

@@ -67,6 +67,14 @@ def test_more_lines_are_shared_by_more_tasks(feeds, monkeypatch):
     assert "order_id" in plan(found) and found.rdd.getNumPartitions() == 30
 
 
+def test_tasks_stay_small_when_the_session_has_enough_partitions(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    # Eight partitions suffice for sixty rows, yet must not be merged into one.
+    dealt = session.dealt_by(spark.range(60), ["id"], 60)
+    assert dealt.rdd.getNumPartitions() == 8
+    assert session.dealt_by(spark.range(10), ["id"], 10).rdd.getNumPartitions() == 1
+
+
 def test_recommendations_are_the_highest_sums(spark, monkeypatch):
     # Several blocks and shares, as for a large catalogue.
     monkeypatch.setattr(models, "WEIGHTS_PER_BLOCK", 300)
@@ -81,7 +89,7 @@ def test_recommendations_are_the_highest_sums(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(("job", "scans"), [
-    ("monthly_revenue_change_by_year", 1), ("product_pair_counts", 0), ("customer_segments", 0),
+    ("monthly_revenue_change_by_year", 1), ("product_pair_counts", 0), ("customer_segments", 0), ("top_customers", 0),
     # Required columns and repeats are counted in the feed itself.
     ("star_integrity_summary", 2),
 ])
