@@ -143,6 +143,8 @@ def test_loaded_lines_and_rejects_are_stored_together(feeds):
     stored = facts.with_verdicts_and_ids(
         classified, ["order_line_id", *facts.LINE_KEY, "ingested_at", "date_key", "net_revenue"], ["order_id", "ship_city", "reason"], 10, 5
     )
+    # Amounts follow from other columns, so they aren't stored for the numbering.
+    assert "net_revenue" not in "".join(re.findall("ReadSchema: [^\n]*", plan(stored)))
     found = {(r.order_id, r.line_no): (r.order_line_id, r.net_revenue, r.ship_city, r.reason) for r in stored.collect()}
     assert found == {
         ("ORD000001", 1): (11, D("8.00"), None, None), ("ORD000001", 2): (12, D("9.00"), None, None),
