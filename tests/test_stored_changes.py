@@ -126,6 +126,19 @@ def test_merged_tables_keep_their_rows_and_later_loads_go_on(spark, warehouse):
     assert [r.order_line_id for r in warehouse.table("fact_orders").orderBy("order_id").collect()] == [1, 2, 3, 4, 5]
 
 
+def test_merging_leaves_large_files_alone(spark, warehouse, monkeypatch):
+    zero = D("0.00")
+    warehouse.load_facts(lines(spark, *((f"O{n}", "C1", "P1", 1, zero) for n in range(4))), 2)
+    warehouse.compact()
+    [large] = warehouse._sets("fact_orders")
+    for n in (4, 5):
+        warehouse.load_facts(lines(spark, (f"O{n}", "C1", "P1", n, zero)), n)
+    monkeypatch.setattr("starmart.warehouse.ROWS_OF_LARGE_FILE", 3)
+    warehouse.compact()
+    assert large in warehouse._sets("fact_orders") and len(warehouse._sets("fact_orders")) == 2
+    assert orders(warehouse) == [f"O{n}" for n in range(6)]
+
+
 def test_messages_count_once_in_any_order_and_wait_for_their_orders(spark, warehouse):
     def message(event, order, status, at, amount=None):
         return {"event_id": event, "order_id": order, "status": status, "refund_amount": amount, "occurred_at": day(at), "ingested_at": day(event)}
