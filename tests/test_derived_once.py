@@ -58,6 +58,19 @@ def test_lines_stay_with_their_order_when_customers_are_many(spark, feeds):
     assert nodes.index("Join") < nodes.index("Exchange")
 
 
+def test_lines_of_a_popular_product_are_not_dealt_by_product(feeds, monkeypatch):
+    # Of five lines three are for P1, which is looked up apart from the less common P2 and P9.
+    monkeypatch.setattr(facts, "BROADCAST_ROW_LIMIT", 2)
+    lines, *dimensions = feeds
+    found = facts.resolve_distinct_lines(lines, *dimensions, rows=5)
+    plain = facts.resolve_keys(facts.distinct_lines(lines), *dimensions).select(*found.columns)
+    assert found.exceptAll(plain).isEmpty() and plain.exceptAll(found).isEmpty()
+    nodes = plan(found).splitlines()
+    dealt = [n for n, node in enumerate(nodes) if "hashpartitioning(product_id" in node and "REPARTITION" in node]
+    assert dealt and all("unit_price" not in nodes[n + 1] for n in dealt)
+    assert sum("LeftAnti" in node for node in nodes) == 2
+
+
 def test_more_lines_are_shared_by_more_tasks(feeds, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
     lines, *dimensions = feeds
